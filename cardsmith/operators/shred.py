@@ -17,7 +17,7 @@ One row per element and per text node, in document order:
   text      the text of a text node (character references decoded)
   parent    pos of the parent element (-1 at the top)
   sib       1-based index among the parent's children with the same tag
-  path      ancestors from the top down: array<struct<pos, tag, id, cls>>
+  path      ancestors from the top down: array<struct<pos, tag, id, cls, sib>>
 
 Tree repair follows the HTML parsing rules a browser applies to the markup
 found in fetched pages: void elements never open, a new ``<p>`` or block
@@ -44,6 +44,7 @@ PATH_STEP = T.StructType(
         T.StructField("tag", T.StringType()),
         T.StructField("id", T.StringType()),
         T.StructField("cls", T.StringType()),
+        T.StructField("sib", T.IntegerType()),
     ]
 )
 
@@ -127,7 +128,7 @@ class _TreeBuilder(HTMLParser):
         counts[tag] = counts.get(tag, 0) + 1
         pos = len(self.rows)
         path = [
-            (self.rows[a][0], self.rows[a][3], self.rows[a][4], self.rows[a][5])
+            (self.rows[a][0], self.rows[a][3], self.rows[a][4], self.rows[a][5], self.rows[a][9])
             for a in self.stack
         ]
         parent_pos = self.rows[parent][0] if parent >= 0 else -1
@@ -222,7 +223,13 @@ _ARROW_SCHEMA = pa.schema(
             "path",
             pa.list_(
                 pa.struct(
-                    [("pos", pa.int32()), ("tag", pa.string()), ("id", pa.string()), ("cls", pa.string())]
+                    [
+                        ("pos", pa.int32()),
+                        ("tag", pa.string()),
+                        ("id", pa.string()),
+                        ("cls", pa.string()),
+                        ("sib", pa.int32()),
+                    ]
                 )
             ),
         ),
@@ -236,11 +243,11 @@ _STEP_TYPE = _ARROW_SCHEMA.field("path").type.value_type
 def _shred_batches(batches, keep_tags):
     cols = [[] for _ in range(11)]
     offsets = [0]
-    steps = [[], [], [], []]
+    steps = [[], [], [], [], []]
 
     def flush():
         arrays = [pa.array(c, type=f.type) for c, f in zip(cols, _ARROW_SCHEMA)]
-        children = [pa.array(v, type=_STEP_TYPE.field(k).type) for k, v in zip(range(4), steps)]
+        children = [pa.array(v, type=_STEP_TYPE.field(k).type) for k, v in enumerate(steps)]
         step_arr = pa.StructArray.from_arrays(children, fields=list(_STEP_TYPE))
         arrays.append(pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), step_arr))
         for c in cols:
@@ -262,11 +269,9 @@ def _shred_batches(batches, keep_tags):
                 cols[0].append(page_id)
                 for j in range(10):
                     cols[j + 1].append(r[j])
-                for p_, t_, i_, c_ in r[10]:
-                    steps[0].append(p_)
-                    steps[1].append(t_)
-                    steps[2].append(i_)
-                    steps[3].append(c_)
+                for step in r[10]:
+                    for k in range(5):
+                        steps[k].append(step[k])
                 offsets.append(len(steps[0]))
             if len(cols[0]) >= _FLUSH_ROWS:
                 yield flush()

@@ -4,8 +4,7 @@ A search page (``/decks/search/``) stands for a daily "top views" tournament
 of its crawl. A deck page carries its deck as a JSON object assigned to
 ``deck_json`` in a script, a legality banner and the owner's folder title.
 Decks attach to the latest search page of the same crawl fetched at or before
-them: an as-of join, done here as a union of both kinds of rows and a
-``last(..., ignorenulls)`` window ordered by fetch time. No html
+them: an as-of join (``operators.asof``). No html
 tree is built: every field is a built-in regular expression or ``from_json``.
 """
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardsmith.functions.cards import card, empty_cards
 from cardsmith.functions.text import strip_tags, ustrip
+from cardsmith.operators.asof import latest_before
 from cardsmith.plans import records as R
 from cardsmith.sources import tables as T
 
@@ -150,50 +150,9 @@ def search_tournaments(pages: DataFrame, crawls: DataFrame) -> DataFrame:
 
 
 def attach_latest(decks: DataFrame, anchors: DataFrame, value_cols: list[str]) -> DataFrame:
-    """As-of join: each deck row gets the anchor row of the same crawl with
-    the greatest (fetched_at, page_id) not after its own.
-
-    Both inputs have page_id, crawl_id, fetched_at. A window per crawl would
-    send a crawl's rows to one task, and one crawl may hold a large share of
-    all fetches; rows are therefore bucketed by (crawl, hour of fetch): the
-    window runs inside each bucket, and the last anchor of earlier buckets is
-    carried over from a summary table with one row per (crawl, hour) that has
-    anchors.
-    """
-    hour = F.floor(F.unix_micros("fetched_at") / F.lit(3_600_000_000))
-    a = anchors.select(
-        "crawl_id", "fetched_at", "page_id", hour.alias("_h"), F.lit(0).alias("_deck"),
-        F.struct(F.col("page_id").alias("anchor_page_id"), *value_cols).alias("_anchor"),
-    )
-    d = decks.select(
-        "crawl_id", "fetched_at", "page_id", hour.alias("_h"), F.lit(1).alias("_deck"),
-        F.lit(None).cast(a.schema["_anchor"].dataType).alias("_anchor"),
-    )
-    w = (
-        Window.partitionBy("crawl_id", "_h")
-        .orderBy("fetched_at", "page_id", "_deck")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    u = a.unionByName(d).withColumn("_in", F.last("_anchor", ignorenulls=True).over(w))
-    last_in_hour = a.groupBy("crawl_id", "_h").agg(
-        F.max_by("_anchor", F.struct("fetched_at", "page_id")).alias("_hl")
-    )
-    # Per deck hour: the last anchor of any earlier hour of the crawl.
-    wb = Window.partitionBy("crawl_id").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
-    hour_carry = (
-        d.select("crawl_id", "_h").distinct()
-        .join(last_in_hour, ["crawl_id", "_h"], "full")
-        .withColumn("_before", F.last("_hl", ignorenulls=True).over(wb))
-        .select("crawl_id", "_h", "_before")
-    )
-    got = (
-        u.filter(F.col("_deck") == 1)
-        .join(hour_carry, ["crawl_id", "_h"], "left")
-        .select("page_id", F.coalesce("_in", "_before").alias("_last"))
-        .dropDuplicates(["page_id"])
-    )
-    out = decks.join(got, "page_id", "left")
-    return out.select(*decks.columns, *[F.col("_last")[c].alias(c) for c in ["anchor_page_id", *value_cols]])
+    """Each deck row with the search page of its crawl having the greatest
+    (fetched_at, page_id) not after its own (see ``operators.asof``)."""
+    return latest_before(decks, anchors, value_cols, "crawl_id", "crawl_id", strict_page_order=True)
 
 
 def asof_tournament(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ tree is built: every field is a built-in regular expression or ``from_json``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsmith.functions.cards import card, empty_cards
@@ -169,12 +169,13 @@ def asof_tournament(spark: SparkSession, base: str) -> DataFrame:
     return got.select("page_id", "crawl_id", F.col("anchor_page_id").alias("match_page_id"))
 
 
-def vault_parts(pages: DataFrame, crawls: DataFrame, earlier_anchors: DataFrame | None = None):
-    """(deck candidates, tournament candidates) of vault pages.
+ANCHOR_COLUMNS = ["page_id", "crawl_id", "fetched_at", "t_name", "t_url", "t_date"]
 
-    ``earlier_anchors`` adds search pages seen before this batch (streaming).
-    """
-    search = search_tournaments(pages, crawls)
+
+def vault_deck_rows(pages: DataFrame) -> DataFrame:
+    """Vault deck candidates before the tournament is attached: decks whose
+    object parses, has sections and is Commander-legal, plus unparsable
+    objects (flagged ``ok`` false)."""
     d = parsed_decks(pages)
     fmt = legality_format(F.col("legality"))
     routed = route_sections(F.col("j.sections"))
@@ -185,32 +186,50 @@ def vault_parts(pages: DataFrame, crawls: DataFrame, earlier_anchors: DataFrame
         routed["main"].alias("mainboard"), routed["command"].alias("commandzone"),
     )
     decks = decks.filter(~F.col("ok") | (F.col("deck_format") == COMMANDER))
-    anchors = search.select("page_id", "crawl_id", "fetched_at", "t_name", "t_url", "t_date")
-    if earlier_anchors is not None:
-        anchors = anchors.unionByName(earlier_anchors.select(*anchors.columns)).dropDuplicates(["page_id"])
-    attached = attach_latest(decks, anchors, ["t_name", "t_url", "t_date"])
-    cand = attached.select(
+    return decks.select(
         F.lit(SOURCE).alias("source"), "page_id", "fetched_at", "crawl_id", "url",
         F.when(F.col("ok"), F.col("name")).alias("name"),
         F.when(F.col("ok"), F.col("author")).alias("author"),
         F.lit(1).alias("place"), F.lit(0).alias("page_part"),
         F.when(F.col("ok"), F.col("deck_format")).alias("deck_format"),
-        F.col("t_name").alias("tournament_name"), F.col("t_url").alias("tournament_url"),
-        F.col("t_date").alias("tournament_date"),
         F.when(F.col("ok"), F.col("mainboard")).alias("mainboard"),
         F.when(F.col("ok"), empty_cards()).alias("sideboard"),
         F.when(F.col("ok"), F.col("commandzone")).alias("commandzone"),
-        F.when(~F.col("ok"), F.lit("bad_json"))
-        .when(F.col("anchor_page_id").isNull(), F.lit("no_tournament"))
-        .alias("reason"),
+        F.when(~F.col("ok"), F.lit("bad_json")).alias("reason"),
+    )
+
+
+def attach_tournaments(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Deck candidates with the tournament of the latest earlier search page
+    of their crawl; reason 'no_tournament' when there is none."""
+    attached = attach_latest(rows, anchors.select(*ANCHOR_COLUMNS), ["t_name", "t_url", "t_date"])
+    reason = F.when(F.col("anchor_page_id").isNull(), F.lit("no_tournament")).otherwise(F.col("reason"))
+    out = attached.withColumn("reason", reason).select(
+        *[c for c in rows.columns if c != "reason"],
+        F.col("t_name").alias("tournament_name"),
+        F.col("t_url").alias("tournament_url"),
+        F.col("t_date").alias("tournament_date"),
+        "reason",
     )
-    tours = search.select(
-        F.lit(SOURCE).alias("source"), "page_id", "fetched_at",
-        F.col("t_name").alias("name"), F.col("t_url").alias("url"),
-        F.lit(COMMANDER).alias("tournament_format"),
-        F.col("t_date").alias("start_date"), F.col("t_date").alias("end_date"),
+    return R.deck_candidates(out)
+
+
+def search_tournament_rows(search: DataFrame) -> DataFrame:
+    return R.tournament_candidates(
+        search.select(
+            F.lit(SOURCE).alias("source"), "page_id", "fetched_at",
+            F.col("t_name").alias("name"), F.col("t_url").alias("url"),
+            F.lit(COMMANDER).alias("tournament_format"),
+            F.col("t_date").alias("start_date"), F.col("t_date").alias("end_date"),
+        )
     )
-    return R.deck_candidates(cand), R.tournament_candidates(tours)
+
+
+def vault_parts(pages: DataFrame, crawls: DataFrame):
+    """(deck candidates, tournament candidates) of vault pages."""
+    search = search_tournaments(pages, crawls)
+    decks = attach_tournaments(vault_deck_rows(pages), search)
+    return decks, search_tournament_rows(search)
 
 
 DECK_COLUMNS = [

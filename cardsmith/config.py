@@ -54,6 +54,7 @@ def local_session(app: str = "cardsmith", cores: int = 8, partitions: int = 8) -
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for k, v in RECOMMENDED_CONF.items():
@@ -77,3 +78,12 @@ def ship_by_value(module_name: str) -> None:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:
         pass
+
+
+def materialize(df):
+    """Write a DataFrame reused by several branches of a job once, as a
+    checkpoint in the shared checkpoint folder, and read it from there: the
+    Python stage that produced it runs once, the plan is cut short, and a
+    lost executor does not lose it. Its hash partitioning is kept."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

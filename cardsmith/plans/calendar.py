@@ -69,3 +69,58 @@ def calendar_candidates(calendar: DataFrame) -> DataFrame:
             "end_date",
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the jobs above return; the tests compare each job with it. The shared part
+# cleans the dashes and reads the dates cell with the same one-pattern rule.
+
+CALENDAR_DATES_SQL = """
+WITH b AS (SELECT * FROM event_calendar WHERE line_no > (SELECT min(line_no) FROM event_calendar)),
+c AS (
+  SELECT line_no, c6 AS raw6,
+         translate(c1, '‐‑‒–—―−', '-------') AS c1,
+         translate(c3, '‐‑‒–—―−', '-------') AS c3,
+         translate(c5, '‐‑‒–—―−', '-------') AS c5,
+         trim(translate(c6, '‐‑‒–—―−', '-------')) AS t
+  FROM b),
+g AS (
+  SELECT *,
+    regexp_extract(t, '^([A-Za-z]+)\\s+([0-9]{1,2})(?:\\s*,\\s*([0-9]{4}))?(?:\\s*-\\s*(?:([A-Za-z]+)\\s+)?([0-9]{1,2})(?:\\s*,\\s*([0-9]{4}))?)?$',
+                   ['m1', 'd1', 'y1', 'm2', 'd2', 'y2']) AS x
+  FROM c),
+h AS (
+  SELECT *, x.m1 AS m1, x.d1 AS d1, x.y1 AS y1, x.m2 AS m2, x.d2 AS d2, x.y2 AS y2 FROM g),
+s AS (
+  SELECT *,
+    (y1 <> '' AND m2 = '' AND d2 = '' AND y2 = '')
+    OR (y1 = '' AND m2 = '' AND d2 <> '' AND y2 <> '')
+    OR (y1 = '' AND m2 <> '' AND d2 <> '' AND y2 <> '')
+    OR (y1 <> '' AND m2 <> '' AND d2 <> '' AND y2 <> '') AS shape_ok
+  FROM h),
+mo AS (
+  SELECT *,
+    list_position(['january','february','march','april','may','june','july','august','september','october','november','december'], lower(m1)) AS mn1,
+    list_position(['january','february','march','april','may','june','july','august','september','october','november','december'], lower(CASE WHEN m2 <> '' THEN m2 ELSE m1 END)) AS mn2
+  FROM s),
+dt AS (
+  SELECT *,
+    TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(CASE WHEN y1 <> '' THEN y1 ELSE y2 END AS INTEGER), mn1, TRY_CAST(d1 AS INTEGER)) AS DATE) AS sd,
+    TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(CASE WHEN y2 <> '' THEN y2 ELSE y1 END AS INTEGER), mn2, TRY_CAST(CASE WHEN d2 <> '' THEN d2 ELSE d1 END AS INTEGER)) AS DATE) AS ed
+  FROM mo WHERE TRUE),
+r AS (
+  SELECT *, (m1 <> '' AND shape_ok AND mn1 IS NOT NULL AND mn2 IS NOT NULL AND sd IS NOT NULL AND ed IS NOT NULL AND ed >= sd) AS ok FROM dt)
+"""
+
+CALENDAR_TOURNAMENTS_SQL = CALENDAR_DATES_SQL + """
+SELECT line_no, c1 AS event, trim(replace(c3, '*', '')) AS city,
+       CASE WHEN contains(c5, 'Modern') THEN 'Modern' WHEN contains(c5, 'Standard') THEN 'Standard'
+            WHEN contains(c5, 'Commander') THEN 'Commander' WHEN contains(c5, 'Legacy') THEN 'Legacy'
+            WHEN contains(c5, 'Tiny Leaders') THEN 'Tiny Leaders' ELSE 'Not Supported' END AS tournament_format,
+       CASE WHEN ok THEN sd END AS start_date, CASE WHEN ok THEN ed END AS end_date
+FROM r
+"""
+
+DATE_RANGE_PARSE_SQL = CALENDAR_DATES_SQL + """
+SELECT line_no, raw6 AS dates_text, CASE WHEN ok THEN sd END AS start_date, CASE WHEN ok THEN ed END AS end_date FROM r
+"""

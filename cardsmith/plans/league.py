@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsmith.config import materialize
 from cardsmith.functions.cards import card, empty_cards
 from cardsmith.functions.dates import parse_long_date
 from cardsmith.functions.formats import league_format
@@ -34,7 +35,7 @@ def league_nodes(pages: DataFrame) -> DataFrame:
     """Text nodes and div elements of league pages, partitioned by page."""
     lp = pages.filter((F.col("source") == SOURCE) & F.col("html").isNotNull())
     nodes = shred(lp, keep_tags={"#text", "div"})
-    return nodes.repartition("page_id")
+    return materialize(nodes.repartition("page_id"))
 
 
 def _block_col(path):

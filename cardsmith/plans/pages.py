@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsmith.config import materialize
 from cardsmith.functions.dates import parse_long_date, utc_date
 from cardsmith.functions.formats import calendar_format, index_format, league_format
 from cardsmith.functions.keys import deck_key
@@ -176,7 +177,7 @@ def posted_date_parse(spark: SparkSession, base: str,
     )
     # Only pages naming the class can have such a paragraph; others get NULL.
     with_p = p.filter(F.col("html").contains("posted-in"))
-    nodes = shred(with_p, keep_tags={"#text"}).repartition("page_id")
+    nodes = materialize(shred(with_p, keep_tags={"#text"}).repartition("page_id"))
     posted = league.first_paragraph_text(nodes, S.both(S.tag_is("p"), S.has_class("posted-in")))
     ids = p.select("page_id").distinct()
     return ids.join(posted, "page_id", "left").select(
@@ -226,3 +227,66 @@ def format_classify(spark: SparkSession, base: str) -> DataFrame:
         .otherwise(calendar_format(F.col("text")))
     )
     return allk.select("kind", "text", fmt.alias("game_format"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the jobs above return; the tests compare each job with it.
+
+KNOWN_SKIP_SQL = """SELECT page_id, url, crawl_id FROM fetched_pages"""
+
+SEEDS_LEAGUE_SQL = """
+SELECT c.crawl_id, CAST(c.as_of - to_days(CAST(r.i AS INTEGER)) AS DATE) AS day, f.league_format,
+       'https://www.leaguehub.example/en/articles/archive/league/' || f.league_format
+       || '-constructed-league-' || strftime(CAST(c.as_of - to_days(CAST(r.i AS INTEGER)) AS DATE), '%Y-%m-%d') AS url
+FROM crawl_runs c
+CROSS JOIN range(0, 14) AS r(i)
+CROSS JOIN (VALUES ('legacy'), ('competitive-legacy'), ('modern'), ('competitive-modern'),
+                   ('standard'), ('competitive-standard'), ('commander'), ('competitive-commander')) AS f(league_format)
+WHERE c.source = 'league'
+"""
+
+FIRST_SNAPSHOT_SQL = """
+SELECT url, page_id, source, referer, crawl_id, fetched_at, html
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS rn
+      FROM (SELECT DISTINCT * FROM fetched_pages))
+WHERE rn = 1
+"""
+
+SNAPSHOT_KEY_SQL = """
+WITH p AS (SELECT DISTINCT page_id, url, fetched_at FROM fetched_pages),
+k AS (
+  SELECT page_id,
+         CASE WHEN regexp_matches(url, '[?&]dfd=') THEN url
+              ELSE url || CASE WHEN contains(url, '?') THEN '&' ELSE '?' END
+                   || 'dfd=' || strftime(CAST(timezone('UTC', fetched_at) AS DATE), '%Y%m%d') END AS cache_key
+  FROM p),
+n AS (SELECT cache_key, count(DISTINCT page_id) AS n_same_key FROM k GROUP BY cache_key)
+SELECT k.page_id, k.cache_key, n.n_same_key FROM k JOIN n USING (cache_key)
+"""
+
+REFERER_ATTACH_SQL = """
+WITH p AS (SELECT DISTINCT page_id, url, referer, fetched_at FROM fetched_pages),
+c AS (SELECT * FROM p WHERE referer IS NOT NULL),
+j AS (
+  SELECT c.page_id, c.referer, x.page_id AS pid,
+         row_number() OVER (PARTITION BY c.page_id
+                            ORDER BY (x.fetched_at <= c.fetched_at) DESC NULLS LAST,
+                                     x.fetched_at DESC NULLS LAST, x.page_id DESC NULLS LAST) AS rn
+  FROM c LEFT JOIN p AS x ON x.url = c.referer)
+SELECT page_id, referer, pid AS parent_page_id FROM j WHERE rn = 1
+"""
+
+CRAWL_LOOKBACK_SQL = """
+WITH p AS (SELECT DISTINCT page_id, source, crawl_id, url, fetched_at FROM fetched_pages
+           WHERE source IN ('league', 'vault')),
+d AS (
+  SELECT p.page_id, p.source, p.crawl_id, c.as_of,
+         CASE WHEN p.source = 'league'
+              THEN TRY_CAST(regexp_extract(regexp_replace(p.url, '#.*$', ''), '-([0-9]{4}-[0-9]{2}-[0-9]{2})$', 1) AS DATE)
+              ELSE CAST(timezone('UTC', p.fetched_at) AS DATE) END AS day,
+         CASE WHEN p.source = 'league' THEN 13 ELSE 7 END AS back
+  FROM p LEFT JOIN crawl_runs c USING (crawl_id))
+SELECT page_id, source, crawl_id,
+       coalesce(day IS NOT NULL AND as_of IS NOT NULL AND day >= CAST(as_of - to_days(back) AS DATE) AND day <= as_of, false) AS in_window
+FROM d
+"""

@@ -269,3 +269,32 @@ def seeds_vault(spark: SparkSession, base: str, site: str = VAULT_SITE) -> DataF
         F.date_format("as_of", "yyyyMMdd"),
     )
     return n.select("crawl_id", F.col("page_no").cast("int").alias("page_no"), url.alias("url"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the jobs above return; the tests compare each job with it.
+
+SEEDS_VAULT_SQL = """
+SELECT c.crawl_id, CAST(r.n AS INTEGER) AS page_no,
+       'https://vault.example/decks/search/?search_order=views%2Cdesc&search_format=10&search_age_max_days=7&lng=en&page='
+       || r.n || '&dfd=' || strftime(c.as_of, '%Y%m%d') AS url
+FROM crawl_runs c CROSS JOIN range(1, 4) AS r(n)
+WHERE c.source = 'vault'
+"""
+
+ASOF_TOURNAMENT_SQL = """
+WITH v AS (SELECT DISTINCT page_id, crawl_id, fetched_at, url FROM fetched_pages WHERE source = 'vault'),
+s AS (SELECT * FROM v WHERE contains(url, '/decks/search/')),
+t AS (SELECT * FROM v WHERE NOT contains(url, '/decks/search/')),
+j AS (
+  SELECT t.page_id, t.crawl_id, s.page_id AS sp,
+         row_number() OVER (PARTITION BY t.page_id ORDER BY s.fetched_at DESC NULLS LAST, s.page_id DESC NULLS LAST) AS rn
+  FROM t LEFT JOIN s ON s.crawl_id = t.crawl_id
+   AND (s.fetched_at < t.fetched_at OR (s.fetched_at = t.fetched_at AND s.page_id <= t.page_id)))
+SELECT page_id, crawl_id, sp AS match_page_id FROM j WHERE rn = 1
+"""
+
+STRIP_PAGE_PARAM_SQL = """
+SELECT DISTINCT url, regexp_replace(url, '&page=[1-9]', '', 'g') AS stripped
+FROM fetched_pages WHERE source = 'vault' AND contains(url, '/decks/search/')
+"""

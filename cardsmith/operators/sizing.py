@@ -1,0 +1,22 @@
+"""Broadcast a join side only when its size is checked.
+
+A side table that is configuration (link rules, site domains) is small in
+practice, but nothing in its schema says so. ``broadcast_small`` counts at
+most ``max_rows + 1`` of its rows (a limit pushed into the scan) and marks
+it for broadcast only when it fits; otherwise the join stays a shuffle join,
+which adaptive execution may still turn into a broadcast from runtime sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a configuration table that are always safe to send to every task.
+MAX_BROADCAST_ROWS = 10_000
+
+
+def broadcast_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

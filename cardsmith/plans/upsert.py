@@ -75,7 +75,9 @@ def write_batch(store_dir: str, batch_id: int, pages: DataFrame, crawls: DataFra
 
 
 def _log(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    return spark.read.option("basePath", f"{store_dir}/{name}").parquet(f"{store_dir}/{name}/batch_id=*")
+    df = spark.read.option("basePath", f"{store_dir}/{name}").parquet(f"{store_dir}/{name}/batch_id=*")
+    # micro-batch ids are longs; partition discovery reads small ones as int
+    return df.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 @dataclass
@@ -133,7 +135,7 @@ def read_view(spark: SparkSession, store_dir: str, progress: DataFrame, redirect
     t_other = tours.filter(F.col("source") != store.SOURCE)
     t_all = t_other.unionByName(t_store)
     if calendar is not None:
-        t_all = t_all.unionByName(calendar_candidates(calendar).withColumn("batch_id", F.lit(0).cast("int")))
+        t_all = t_all.unionByName(calendar_candidates(calendar).withColumn("batch_id", F.lit(0).cast("long")))
     urls = t_all.select("url").filter(F.col("url").isNotNull()).distinct()
     resolved = resolve_redirects(urls, redirects)
     t_all = t_all.join(resolved, "url", "left").withColumn("url", F.coalesce("resolved", "url")).drop("resolved")

@@ -11,10 +11,14 @@ batch replaces its own rows and nothing else (idempotent):
 * ``anchor_log``     vault search pages (the tournaments vault decks attach to)
 * ``store_ids``      store deck ids fetched in the batch and whether they
                      showed the not-found page
+* ``txt_log``        text decklists not yet attached to a tournament
+* ``page_tour_log``  deck-group page tournaments (what text decklists attach to)
 
 The store is a view over the logs: the store progress mark is computed over
 all store ids seen, store decks count only inside the mark's run, vault decks
-attach to the latest search page of their crawl among all anchors seen, the
+attach to the latest search page of their crawl among all anchors seen, text
+decklists attach to the latest fetch of their referring page among all
+batches, the
 gates apply, and per key the candidate with the greatest (fetched_at,
 page_id, page_part) wins (an equal one already stored stays). Because the
 view only depends on the union of the logs, one batch over the whole table
@@ -35,7 +39,7 @@ from cardsmith.plans.calendar import calendar_candidates
 from cardsmith.plans.pages import resolve_redirects
 from cardsmith.sources import tables as T
 
-LOGS = ("deck_log", "tournament_log", "anchor_log", "store_ids")
+LOGS = ("deck_log", "tournament_log", "anchor_log", "store_ids", "txt_log", "page_tour_log")
 
 
 def batch_parts(pages: DataFrame, crawls: DataFrame) -> dict[str, DataFrame]:
@@ -46,9 +50,8 @@ def batch_parts(pages: DataFrame, crawls: DataFrame) -> dict[str, DataFrame]:
     s_decks, s_tours = store.store_decks(pages)
     i_tours = coverage.index_candidates(pages)
     g_decks, g_tours, page_tours = coverage.group_parts(pages)
-    t_decks = coverage.txt_parts(pages, crawls, page_tours=page_tours)
     v_decks = R.deck_candidates(v_rows)
-    decks = l_decks.unionByName(v_decks).unionByName(s_decks).unionByName(g_decks).unionByName(t_decks)
+    decks = l_decks.unionByName(v_decks).unionByName(s_decks).unionByName(g_decks)
     tours = (
         l_tours.unionByName(vault.search_tournament_rows(search))
         .unionByName(s_tours)
@@ -65,6 +68,8 @@ def batch_parts(pages: DataFrame, crawls: DataFrame) -> dict[str, DataFrame]:
         "tournament_log": tours,
         "anchor_log": search.select(*vault.ANCHOR_COLUMNS),
         "store_ids": ids.unionByName(sent).distinct(),
+        "txt_log": coverage.txt_rows(pages, crawls),
+        "page_tour_log": page_tours.select(*coverage.PAGE_TOUR_COLUMNS),
     }
 
 
@@ -121,9 +126,19 @@ def read_view(spark: SparkSession, store_dir: str, progress: DataFrame, redirect
     batch_of = v_rows.select("page_id", "batch_id")
     v_att = vault.attach_tournaments(v_rows.drop("tournament_name", "tournament_url", "tournament_date", "key", "batch_id"), anchors)
     v_att = v_att.join(batch_of, "page_id")
+    # text decklists: attach to the latest referring page among all batches
+    txt = R.first_per_key(_log(spark, store_dir, "txt_log"), ["page_id"], [F.col("batch_id")])
+    page_tours = _log(spark, store_dir, "page_tour_log").dropDuplicates(["page_id"])
+    t_att = coverage.attach_referer_tournament(txt.drop("batch_id"), page_tours).join(
+        txt.select("page_id", "batch_id"), "page_id"
+    )
     others = decks.filter(~F.col("source").isin(store.SOURCE, vault.SOURCE))
     cols = others.columns
-    all_decks = others.unionByName(store_rows.select(*cols)).unionByName(v_att.select(*cols))
+    all_decks = (
+        others.unionByName(store_rows.select(*cols))
+        .unionByName(v_att.select(*cols))
+        .unionByName(t_att.select(*cols))
+    )
     status = R.deck_status(all_decks)
 
     stored = status.filter(F.col("status") == "stored").drop("status", "reason")

@@ -59,3 +59,19 @@ def test_stream_with_restart_equals_batch(spark, data_dir, tmp_path):
     assert rows(view.decks) == batch
     n_batches = view.decks.sparkSession.read.parquet(f"{store_dir}/deck_log").select("batch_id").distinct().count()
     assert n_batches == 3
+
+
+def _mark(spark, ids, sentinels, old):
+    from cardsmith.plans import store
+
+    one = lambda xs: spark.createDataFrame([(x,) for x in xs], "deck_id long")
+    mark = spark.createDataFrame([(old,)], "old_mark long")
+    (r,) = store.advance_ids(one(ids), one(sentinels), mark).collect()
+    return r["new_mark"], r["n_sentinel"]
+
+
+def test_progress_mark_stops_before_sentinel_or_gap(spark):
+    assert _mark(spark, [10, 11, 12, 13, 14], [13], 9) == (12, 1)
+    assert _mark(spark, [10, 11, 13], [], 9) == (11, 0)
+    assert _mark(spark, [5, 6, 11], [], 9) == (9, 0)  # nothing fetched after the mark
+    assert _mark(spark, [10, 11], [10], 9) == (9, 1)  # the first id after the mark is not found

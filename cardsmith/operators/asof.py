@@ -96,3 +96,31 @@ def previous_value(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
         )
     )
     return b.withColumn(out, prev).drop("_h", "_rn", "_lag", "_prev_bucket")
+
+
+def rank_and_next(df: DataFrame, key: str, value: str, rank_out: str, next_out: str) -> DataFrame:
+    """Add ``rank_out`` = 1-based position of the row within its key in
+    (fetched_at, page_id) order and ``next_out`` = ``value`` of the next row
+    of the key (NULL for the last). Rows are unique by (key, page_id).
+
+    Positions are counted inside (key, hour) buckets and offset by the row
+    counts of the key's earlier hours (one summary row per bucket), so a key
+    with a third of all rows is still spread over many tasks.
+    """
+    b = df.withColumn("_h", _hour())
+    w_in = Window.partitionBy(key, "_h").orderBy("fetched_at", "page_id")
+    b = b.withColumn("_rn", F.row_number().over(w_in)).withColumn("_lead", F.lead(value).over(w_in))
+    per = b.groupBy(key, "_h").agg(
+        F.count("*").alias("_n"),
+        F.min_by(value, F.struct("fetched_at", "page_id")).alias("_first"),
+    )
+    wb = Window.partitionBy(key).orderBy("_h")
+    per = per.withColumn(
+        "_before", F.coalesce(F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("_next_first", F.lead("_first").over(wb))
+    b = b.join(per.select(key, "_h", "_n", "_before", "_next_first"), [key, "_h"], "left")
+    return (
+        b.withColumn(rank_out, (F.col("_before") + F.col("_rn")).cast("int"))
+        .withColumn(next_out, F.when(F.col("_rn") < F.col("_n"), F.col("_lead")).otherwise(F.col("_next_first")))
+        .drop("_h", "_rn", "_lead", "_n", "_before", "_next_first")
+    )

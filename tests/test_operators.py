@@ -122,3 +122,14 @@ def test_shred_anchor_count_equals_link_regex(spark, make_pages):
     assert [r["url"] for r in links] == [
         "https://h.example/a", "https://h.example/x/b", "https://h.example/c", "https://h.example/d"
     ]
+
+
+def test_rank_and_next_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice("pq"), T0 + dt.timedelta(minutes=rnd.randrange(0, 900, 5))) for i in range(1, 150)]
+    df = spark.createDataFrame(rows, "page_id long, k string, fetched_at timestamp")
+    got = {r["page_id"]: (r["rank"], r["nxt"]) for r in asof.rank_and_next(df, "k", "fetched_at", "rank", "nxt").collect()}
+    for k in "pq":
+        seq = sorted([r for r in rows if r[1] == k], key=lambda r: (r[2], r[0]))
+        for i, r in enumerate(seq):
+            assert got[r[0]] == (i + 1, seq[i + 1][2] if i + 1 < len(seq) else None)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsmith.config import materialize
 from cardsmith.functions.cards import card, empty_cards
 from cardsmith.functions.text import strip_tags, ustrip
 from cardsmith.operators.asof import latest_before
@@ -228,7 +229,9 @@ def search_tournament_rows(search: DataFrame) -> DataFrame:
 def vault_parts(pages: DataFrame, crawls: DataFrame):
     """(deck candidates, tournament candidates) of vault pages."""
     search = search_tournaments(pages, crawls)
-    decks = attach_tournaments(vault_deck_rows(pages), search)
+    # The as-of attach reads the deck rows in two branches; written once,
+    # the page scripts are scanned and parsed once.
+    decks = attach_tournaments(materialize(vault_deck_rows(pages)), search)
     return decks, search_tournament_rows(search)
 
 

@@ -290,3 +290,17 @@ SELECT page_id, source, crawl_id,
        coalesce(day IS NOT NULL AND as_of IS NOT NULL AND day >= CAST(as_of - to_days(back) AS DATE) AND day <= as_of, false) AS in_window
 FROM d
 """
+
+# Title and first h1 of every page in DuckDB SQL: first element by a lazy
+# match, tags removed, Unicode white space trimmed at both ends.
+PAGE_TITLES_SQL = r"""
+WITH p AS (SELECT DISTINCT page_id, html FROM fetched_pages)
+SELECT page_id,
+  CASE WHEN html IS NOT NULL THEN regexp_replace(regexp_replace(
+    regexp_extract(html, '(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>', 1), '<[^>]+>', '', 'g'),
+    '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') END AS title,
+  CASE WHEN html IS NOT NULL THEN regexp_replace(regexp_replace(
+    regexp_extract(html, '(?is)<h1(?:\s[^>]*)?>(.*?)</h1\s*>', 1), '<[^>]+>', '', 'g'),
+    '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') END AS h1
+FROM p
+"""

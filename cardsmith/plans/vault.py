@@ -301,3 +301,22 @@ STRIP_PAGE_PARAM_SQL = """
 SELECT DISTINCT url, regexp_replace(url, '&page=[1-9]', '', 'g') AS stripped
 FROM fetched_pages WHERE source = 'vault' AND contains(url, '/decks/search/')
 """
+
+# Legality banner and deck format of vault deck pages in DuckDB SQL.
+LEGALITY_FORMAT_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT page_id, html FROM fetched_pages
+  WHERE source = 'vault' AND html IS NOT NULL AND NOT contains(url, '/decks/search/')
+), l AS (
+  SELECT page_id, coalesce(regexp_replace(regexp_replace(
+    regexp_extract(html, '(?is)<div[^>]*\bid="deck_overview_legality"[^>]*>(.*?)</div>', 1), '<[^>]+>', '', 'g'),
+    '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g'), '') AS legality
+  FROM d
+)
+SELECT page_id, legality,
+  CASE WHEN starts_with(legality, 'Legal in ') THEN
+    CASE WHEN contains(lower(substr(legality, 10)), 'edh') OR contains(lower(substr(legality, 10)), 'commander')
+         THEN 'Commander' ELSE substr(legality, 10) END
+  ELSE legality END AS deck_format
+FROM l
+"""

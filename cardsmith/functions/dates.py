@@ -4,7 +4,7 @@ never an error (``try_to_date`` under ANSI mode)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsmith.functions.text import plain_dashes
@@ -86,15 +86,7 @@ DATE_RANGE = (
 )
 
 
-def parse_date_range(text: Column) -> Column:
-    """struct<start_date DATE, end_date DATE> of a free-text date range.
-
-    Both are NULL for text of no accepted shape, for invalid calendar dates and
-    for ranges that end before they start.
-    """
-    t = F.trim(plain_dashes(text))
-    g = [F.regexp_extract(t, DATE_RANGE, i) for i in range(7)]
-    m1, d1, y1, m2, d2, y2 = g[1], g[2], g[3], g[4], g[5], g[6]
+def _range_from_groups(m1: Column, d1: Column, y1: Column, m2: Column, d2: Column, y2: Column) -> Column:
     single = (y1 != "") & (m2 == "") & (d2 == "") & (y2 == "")
     days = (y1 == "") & (m2 == "") & (d2 != "") & (y2 != "")
     months = (y1 == "") & (m2 != "") & (d2 != "") & (y2 != "")
@@ -110,6 +102,38 @@ def parse_date_range(text: Column) -> Column:
     return F.struct(F.when(ok, start).alias("start_date"), F.when(ok, end).alias("end_date"))
 
 
+def parse_date_range(text: Column) -> Column:
+    """struct<start_date DATE, end_date DATE> of a free-text date range.
+
+    Both are NULL for text of no accepted shape, for invalid calendar dates and
+    for ranges that end before they start. On large inputs prefer
+    ``add_date_range``, which evaluates the pattern once per row.
+    """
+    t = F.trim(plain_dashes(text))
+    g = [F.regexp_extract(t, DATE_RANGE, i) for i in range(7)]
+    return _range_from_groups(*g[1:])
+
+
+def add_date_range(df: DataFrame, text: Column, start: str = "start_date", end: str = "end_date") -> DataFrame:
+    """``df`` with ``start`` and ``end`` parsed from ``text`` as in
+    ``parse_date_range``, for large inputs.
+
+    The cleaned text and the pattern groups are projected as columns first,
+    so each group is computed once per row. The two dates then come out of
+    an ``inline`` of a one-element array: a filter on them (such as a year
+    bound) stays above that step instead of being pushed down with a copy of
+    the whole parse in it, which keeps the generated code small.
+    """
+    tmp = ["_dr_t"] + [f"_dr_{i}" for i in range(1, 7)]
+    df = df.withColumn("_dr_t", F.trim(plain_dashes(text)))
+    df = df.select("*", *[F.regexp_extract("_dr_t", DATE_RANGE, i).alias(f"_dr_{i}") for i in range(1, 7)])
+    rng = _range_from_groups(*[F.col(f"_dr_{i}") for i in range(1, 7)])
+    keep = [c for c in df.columns if c not in tmp]
+    return df.select(
+        *keep, F.inline(F.array(F.struct(rng["start_date"].alias(start), rng["end_date"].alias(end))))
+    )
+
+
 def iso(d: Column | str) -> Column:
     """DATE as 'yyyy-MM-dd' text (export only)."""
     c = F.col(d) if isinstance(d, str) else d

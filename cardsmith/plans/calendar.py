@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsmith.functions.dates import parse_date_range
+from cardsmith.functions.dates import add_date_range
 from cardsmith.functions.formats import calendar_format
 from cardsmith.functions.text import plain_dashes, ustrip
 from cardsmith.plans import records as R
@@ -30,14 +30,14 @@ def calendar_rows(calendar: DataFrame) -> DataFrame:
     """line_no, event, city, tournament_format, start_date, end_date."""
     b = body_lines(calendar)
     b = b.select("line_no", *[plain_dashes(F.col(c)).alias(c) for c in CELLS])
-    rng = parse_date_range(F.col("c6"))
+    b = add_date_range(b, F.col("c6"))
     return b.select(
         "line_no",
         F.col("c1").alias("event"),
         ustrip(F.regexp_replace("c3", r"\*", "")).alias("city"),
         calendar_format(F.col("c5")).alias("tournament_format"),
-        rng["start_date"].alias("start_date"),
-        rng["end_date"].alias("end_date"),
+        "start_date",
+        "end_date",
     )
 
 
@@ -48,12 +48,8 @@ def calendar_tournaments(spark: SparkSession, base: str) -> DataFrame:
 
 def date_range_parse(spark: SparkSession, base: str) -> DataFrame:
     """Start and end date of every dates cell of the spreadsheet."""
-    b = body_lines(T.read_calendar(spark, base))
-    rng = parse_date_range(F.col("c6"))
-    return b.select(
-        "line_no", F.col("c6").alias("dates_text"),
-        rng["start_date"].alias("start_date"), rng["end_date"].alias("end_date"),
-    )
+    b = add_date_range(body_lines(T.read_calendar(spark, base)), F.col("c6"))
+    return b.select("line_no", F.col("c6").alias("dates_text"), "start_date", "end_date")
 
 
 def calendar_candidates(calendar: DataFrame) -> DataFrame:

@@ -128,3 +128,14 @@ def test_card_lines_round_trip(spark):
         "i", F.transform(cards.card_lines("c"), lambda x: cards.parse_line(x)).alias("p")
     ).orderBy("i").collect()
     assert [(x["qty"], x["name"]) for x in back[0]["p"]] == [(4, "Island"), (1, "Opt")]
+
+
+def test_add_date_range_equals_column_form_and_filters(spark):
+    texts = ["March 5–7, 2015", "February 27-March 1, 2015", "December 30, 2014-January 2, 2015",
+             "June 9, 2009", "TBA", None, "April 31, 2016"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string")
+    a = {r["i"]: (r["s"], r["e"]) for r in dates.add_date_range(df, F.col("x"), "s", "e").collect()}
+    b = {r["i"]: (r["r"]["start_date"], r["r"]["end_date"]) for r in df.select("i", dates.parse_date_range(F.col("x")).alias("r")).collect()}
+    assert a == b and len(a) == len(texts)
+    kept = dates.add_date_range(df, F.col("x")).filter(F.year("start_date") > 2010)
+    assert sorted(r["i"] for r in kept.collect()) == [0, 1, 2]

@@ -29,6 +29,9 @@ from cardsmith.plans import records as R
 from cardsmith.sources import tables as T
 
 SOURCE = "league"
+# Name of a league page's tournament: title, ISO date and format (fixed text
+# that stored records carry).
+TOURNAMENT_NAME = "MTGO %s %s (%s)"
 
 
 def league_nodes(pages: DataFrame) -> DataFrame:
@@ -204,7 +207,7 @@ def league_parts(pages: DataFrame):
         fmt.alias("fmt"),
     )
     tname = F.format_string(
-        "MTGO %s %s (%s)", ustrip(F.col("title")), F.date_format("posted_date", "yyyy-MM-dd"), F.col("fmt")
+        TOURNAMENT_NAME, ustrip(F.col("title")), F.date_format("posted_date", "yyyy-MM-dd"), F.col("fmt")
     )
     pages_f = pages_f.withColumn("tname", F.when(F.col("posted_date").isNotNull(), tname))
     decks = blocks.join(pages_f, "page_id").select(

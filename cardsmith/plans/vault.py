@@ -21,6 +21,9 @@ from cardsmith.plans import records as R
 from cardsmith.sources import tables as T
 
 SOURCE = "vault"
+# Name of the daily tournament of the ranked search pages, before the crawl
+# date (fixed text that stored records carry).
+SEARCH_TOURNAMENT_PREFIX = "DeckStats Commander Top Views "
 SEARCH = "/decks/search/"
 VAULT_SITE = "https://vault.example"
 COMMANDER = "Commander"
@@ -144,7 +147,7 @@ def search_tournaments(pages: DataFrame, crawls: DataFrame) -> DataFrame:
     s = sp.join(c, "crawl_id", "left")
     return s.select(
         "page_id", "crawl_id", "fetched_at",
-        F.concat(F.lit("DeckStats Commander Top Views "), F.date_format("as_of", "yyyy-MM-dd")).alias("t_name"),
+        F.concat(F.lit(SEARCH_TOURNAMENT_PREFIX), F.date_format("as_of", "yyyy-MM-dd")).alias("t_name"),
         strip_page_param(F.col("url")).alias("t_url"),
         F.col("as_of").alias("t_date"),
     )

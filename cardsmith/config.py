@@ -16,11 +16,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job wants on any cluster: adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed shuffle partitions.
+# partition counts from runtime sizes and splits skewed shuffle partitions;
+# page scans use 64 MB splits because the html shred is CPU-bound Python and
+# smaller splits spread it over more tasks; shuffles aim at 128 MB partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

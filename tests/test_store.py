@@ -75,3 +75,22 @@ def test_progress_mark_stops_before_sentinel_or_gap(spark):
     assert _mark(spark, [10, 11, 13], [], 9) == (11, 0)
     assert _mark(spark, [5, 6, 11], [], 9) == (9, 0)  # nothing fetched after the mark
     assert _mark(spark, [10, 11], [10], 9) == (9, 1)  # the first id after the mark is not found
+
+
+def test_counts_history_and_health_agree_with_the_store(spark, sf001):
+    from cardsmith.plans import monitor
+
+    counts = {(r["source"], r["record_type"], r["outcome"]): r["n"] for r in upsert.record_counts(spark, sf001).collect()}
+    for (src, kind, outcome), n in counts.items():
+        if outcome == "candidate":
+            assert n == counts[(src, kind, "stored")] + counts[(src, kind, "rejected")]
+    store = upsert.deck_store(spark, sf001)
+    stored_decks = sum(n for (s, k, o), n in counts.items() if k == "deck" and o == "stored")
+    assert store.count() <= stored_decks
+    hist = monitor.deck_history(spark, sf001)
+    current = sorted(tuple(r) for r in hist.filter("is_current").select("key", "page_id").collect())
+    assert current == sorted(tuple(r) for r in store.select("key", "page_id").collect())
+    health = monitor.crawl_health(spark, sf001)
+    crawls = T.read_crawls(spark, sf001)
+    assert health.count() == crawls.count()
+    assert health.agg({"n_rows": "sum"}).collect()[0][0] == T.read_pages(spark, sf001).count()

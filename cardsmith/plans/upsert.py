@@ -141,9 +141,7 @@ def read_view(spark: SparkSession, store_dir: str, progress: DataFrame, redirect
     )
     status = R.deck_status(all_decks)
 
-    stored = status.filter(F.col("status") == "stored").drop("status", "reason")
-    order = R.deck_order() + [-F.col("batch_id")]
-    deck_store = R.latest_per_key(stored, "key", order)
+    deck_store = decks_of(status)
 
     # tournaments: store ones only for decks in the run; redirects; gate
     t_store = tours.filter(F.col("source") == store.SOURCE).join(store_pages, "page_id", "left_semi")
@@ -180,15 +178,30 @@ def run_whole_table(spark: SparkSession, base: str, batch_id: int = 0) -> tuple[
     return store_dir, view
 
 
+def decks_of(candidates: DataFrame) -> DataFrame:
+    """The deck store from candidates with their status: stored ones, the
+    greatest (fetched_at, page_id, page_part) per key, earlier batch on ties."""
+    stored = candidates.filter(F.col("status") == "stored").drop("status", "reason")
+    return R.latest_per_key(stored, "key", R.deck_order() + [-F.col("batch_id")])
+
+
 def publish(view: StoreView, store_dir: str) -> None:
-    """Write the current store tables next to the logs (a new version per call)."""
-    view.decks.write.mode("overwrite").parquet(f"{store_dir}/decks")
+    """Write the current store tables next to the logs (a new version per call).
+
+    The deck candidates with their outcome are written first; the deck store,
+    the rejects table and the counters are then read from that table instead
+    of each deriving the candidates from the logs again."""
+    spark = view.decks.sparkSession
+    view.deck_candidates.write.mode("overwrite").parquet(f"{store_dir}/deck_candidates")
+    cands = spark.read.parquet(f"{store_dir}/deck_candidates")
+    decks_of(cands).write.mode("overwrite").parquet(f"{store_dir}/decks")
     view.tournaments.write.mode("overwrite").parquet(f"{store_dir}/tournaments")
-    view.deck_candidates.filter(F.col("status") == "rejected").select(
+    cands.filter(F.col("status") == "rejected").select(
         "source", "page_id", "page_part", "url", "reason"
     ).write.mode("overwrite").parquet(f"{store_dir}/rejects")
     store.write_mark(view.mark, f"{store_dir}/progress")
-    record_count_rows(view).write.mode("overwrite").parquet(f"{store_dir}/counts")
+    written = StoreView(view.decks, view.tournaments, cands, view.tournament_candidates, view.mark)
+    record_count_rows(written).write.mode("overwrite").parquet(f"{store_dir}/counts")
 
 
 def record_count_rows(view: StoreView) -> DataFrame:

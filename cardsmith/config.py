@@ -2,8 +2,8 @@
 
 Jobs that must write (deck store, rejects, progress marks, exports) write under
 the folder the cluster names in ``spark.checkpoint.dir``; that folder is shared
-by all executors, so a lost executor never loses a written table. Only when the
-session has none (a local test session) is a fresh local folder set.
+by all executors, so a lost executor never loses a written table. A session
+without one is refused; ``local_session`` sets a fresh local folder for itself.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; sets a fresh local one only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder of the session: the setting ``spark.checkpoint.dir``,
+    or the folder given to ``SparkContext.setCheckpointDir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="cardsmith-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(
+            "This job writes tables that all executors must reach. Start the session with "
+            "spark.checkpoint.dir set to a folder on shared storage."
+        )
     return root
 
 
@@ -65,6 +65,8 @@ def local_session(app: str = "cardsmith", cores: int = 8, partitions: int = 8) -
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardsmith-"))
     return spark
 
 

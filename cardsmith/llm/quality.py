@@ -29,8 +29,8 @@ REACH = 4.0
 MEASURES = {
     "symbol_share": 0.05,  # symbols for each character of a word
     "repeated_lines": 0.25,  # lines that are copies of earlier ones
-    "repeated_words": 0.08,  # words in repeated windows
-    "word_length": 2.0,
+    "repeated_words": 0.15,  # words in repeated windows
+    "word_length": 4.0,
 }
 
 

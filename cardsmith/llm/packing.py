@@ -32,7 +32,9 @@ END = 1
 # Pieces that are packed together, about.
 GROUP = 50_000
 # Words whose ids a task keeps at hand.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
+# Signs that can follow a word; the tokenizer always parts them from its letters.
+SIGNS = ",.;:!?*#$%&()|-/"
 
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
@@ -48,10 +50,24 @@ class _WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > KEPT_WORDS:
+        if len(self) + len(words) > KEPT_WORDS:
             self.clear()
-            new = list(words)
+        new = words.difference(self)
+        # Most new words are known ones with a sign behind or in capitals.
+        alike = {}
+        for w in new:
+            if "<|" not in w:
+                bare = w.rstrip(SIGNS)
+                if not bare or not bare[-1].isalpha():
+                    bare = w
+                plain = bare.lower() if bare.isascii() else bare
+                if plain != w:
+                    alike[w] = plain, w[len(bare) :]
+        self.encode([w for w in new.difference(alike).union(*alike.values()) if w not in self])
+        for w, (plain, signs) in alike.items():
+            self[w] = self[plain] + self[signs]
+
+    def encode(self, new: list[str]) -> None:
         # Encoded some dozen at a time; each id belongs to the word it begins in.
         parts = [new[i : i + 64] for i in range(0, len(new), 64)]
         for words, found in zip(parts, self.tokenizer.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)):

@@ -49,23 +49,26 @@ KEPT_WORDS = 400_000
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of the whole word and of its character n-grams."""
+def _bucket(gram: str) -> int:
+    return zlib.crc32(gram.encode("utf-8", "surrogatepass")) % BUCKETS
+
+
+def grams_of(word: str) -> list[str]:
+    """The whole word and its character n-grams."""
     w = f"<{EDGE.sub('', word)[:60]}>"
-    parts = [w, *(w[i : i + n] for n in GRAMS for i in range(len(w) - n + 1))]
-    return [zlib.crc32(p.encode("utf-8", "surrogatepass")) % BUCKETS for p in parts]
+    return [w, *[w[i : i + n] for n in GRAMS for i in range(len(w) - n + 1)]]
 
 
 def _known_grams(texts: list[list[str]]) -> dict[str, np.ndarray]:
     """Buckets of each word, without those found in under ``LEAST_TEXTS`` texts,
     which could only be learned by heart, and those in over ``MOST_TEXTS`` of
     the texts, which tell nothing."""
-    grams = {w: np.array(subwords(w)) for w in set().union(*texts)}
+    grams = {w: np.array([_bucket(g) for g in grams_of(w)], np.int32) for w in set().union(*texts)}
     found = np.zeros(BUCKETS, int)
     for words in texts:
         found[np.concatenate([grams[w] for w in set(words)])] += 1
     learned = (found >= LEAST_TEXTS) & (found <= MOST_TEXTS * len(texts))
-    return {w: np.where(learned[g], g, BUCKETS) for w, g in grams.items()}
+    return {w: np.where(learned[g], g, BUCKETS).astype(np.int32) for w, g in grams.items()}
 
 
 class _Batch:
@@ -82,16 +85,16 @@ class _Batch:
                 uses.extend(ids.setdefault(w, len(ids)) for w in words[at : at + WINDOW])
         own = [grams[w] for w in ids]
         size = np.array([len(g) for g in own])
-        flat, word = np.concatenate(own), np.repeat(np.arange(len(own)), size)
+        flat, word = np.concatenate(own), np.repeat(np.arange(len(own), dtype=np.int32), size)
         real = flat < BUCKETS
         self.rows, gram = np.unique(flat[real], return_inverse=True)
         # Each pair is an n-gram of a word, with its share of the word's mean.
-        self.gram, self.word = gram, word[real]
+        self.gram, self.word = gram.astype(np.int32), word[real]
         self.share = (1 / size[self.word]).astype(np.float32)
         self.n_words = len(own)
-        self.uses, self.window_at = np.array(uses), np.array(windows)
+        self.uses, self.window_at = np.array(uses, np.int32), np.array(windows)
         self.window_n = np.diff(np.append(windows, len(uses))).astype(np.float32)
-        self.use_window = np.repeat(np.arange(len(windows)), np.diff(np.append(windows, len(uses))))
+        self.use_window = np.repeat(np.arange(len(windows), dtype=np.int32), np.diff(np.append(windows, len(uses))))
         self.window_text = np.array(window_text)
         self.text_at = np.flatnonzero(np.diff(self.window_text, prepend=-1))
         self.labels = labels
@@ -116,6 +119,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None
         for part in (rows[i : i + BATCH] for i in range(0, len(rows), BATCH))
     ]
     toxic = sum(y for _, y in rows) / len(rows)
+    del rows, grams
     table = np.zeros((BUCKETS, DIM), np.float32)
     softmax = rng.normal(0, 0.5, (DIM, 2)).astype(np.float32)
     bias = np.array([2.0, -2.0], np.float32)
@@ -146,16 +150,30 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None
     return np.append(table @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0]).astype(np.float32)
 
 
-class _WordScores(dict):
-    """Score of each word met so far; forgets them all when they are too many."""
+class _GramScores(dict):
+    """Weight of each n-gram met so far."""
 
     def __init__(self, model: np.ndarray):
         self.model = model
 
+    def __missing__(self, gram: str) -> float:
+        score = self[gram] = float(self.model[_bucket(gram)])
+        return score
+
+
+class _WordScores(dict):
+    """Score of each word met so far. It forgets them all when there are too many."""
+
+    def __init__(self, model: np.ndarray):
+        self.model, self.grams = model, _GramScores(model)
+
     def __missing__(self, word: str) -> float:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        score = self[word] = float(self.model[subwords(word)].mean())
+        if len(self.grams) >= KEPT_WORDS:
+            self.grams.clear()
+        grams = grams_of(word)
+        score = self[word] = sum(map(self.grams.__getitem__, grams)) / len(grams)
         return score
 
 

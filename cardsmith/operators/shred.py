@@ -198,12 +198,8 @@ def shred_html(html: str) -> list[list]:
     """Node rows of one page: [pos, end_pos, depth, tag, id, cls, href, text,
     parent, sib, path]."""
     b = _TreeBuilder()
-    try:
-        b.feed(html)
-        return b.finish()
-    except Exception:  # a tokenizer failure keeps the nodes read so far
-        b._close_until(0)
-        return b.rows
+    b.feed(html)
+    return b.finish()
 
 
 _ARROW_SCHEMA = pa.schema(

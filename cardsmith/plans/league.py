@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsmith.config import materialize
+from cardsmith.config import materialize, run_folder
 from cardsmith.functions.cards import card, empty_cards
 from cardsmith.functions.dates import parse_long_date
 from cardsmith.functions.formats import league_format
@@ -256,12 +256,12 @@ DECK_COLUMNS = [
 
 def league_crawl(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """League pages -> keyed deck rows (last write wins per key), writing the
-    tournament store and the rejects table when ``out`` is given."""
+    tournament store and the rejects table under ``out`` (a new run folder
+    unless given)."""
     from cardsmith.plans import store_io
 
     decks, tours, _ = league_parts(T.read_pages(spark, base))
-    if out is not None:
-        store_io.write_side_outputs(decks, tours, out)
+    decks = store_io.write_side_outputs(decks, tours, out or run_folder(spark, "league_crawl"))
     stored = R.latest_per_key(R.deck_gate(decks), "key", R.deck_order())
     return stored.select(*DECK_COLUMNS)
 

@@ -40,8 +40,10 @@ def page_titles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_nodes(spark: SparkSession, base: str) -> DataFrame:
-    """Every page shredded into its ordered element and text-node table."""
-    return shred(T.read_pages(spark, base))
+    """Every page shredded into its ordered element and text-node table.
+    Rows with equal page ids are copies and count once."""
+    pages = T.read_pages(spark, base).filter(F.col("html").isNotNull())
+    return shred(pages.dropDuplicates(["page_id"]))
 
 
 def first_snapshot(spark: SparkSession, base: str) -> DataFrame:

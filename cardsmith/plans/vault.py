@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsmith.config import materialize
+from cardsmith.config import materialize, run_folder
 from cardsmith.functions.cards import card, empty_cards
 from cardsmith.functions.text import strip_tags, ustrip
 from cardsmith.operators.asof import latest_before
@@ -251,8 +251,7 @@ def vault_crawl(spark: SparkSession, base: str, out: str | None = None) -> DataF
     from cardsmith.plans import store_io
 
     decks, tours = vault_parts(T.read_pages(spark, base, SOURCE), T.read_crawls(spark, base))
-    if out is not None:
-        store_io.write_side_outputs(decks, tours, out)
+    decks = store_io.write_side_outputs(decks, tours, out or run_folder(spark, "vault_crawl"))
     stored = R.latest_per_key(R.deck_gate(decks), "key", R.deck_order())
     return stored.select(*DECK_COLUMNS)
 

@@ -54,7 +54,7 @@ def test_stream_with_restart_equals_batch(spark, data_dir, tmp_path):
         os.rename(next(p for p in (src / f"part{i}").iterdir() if p.name.endswith(".parquet")), src / f"p{i}.parquet")
         if i == 0:
             continue  # the stream starts once two files are there
-        jobs.run_upsert_stream(spark, str(src), store_dir, crawls, progress, pattern="p*.parquet", files_per_batch=1)
+        jobs.run_upsert_stream(spark, str(src), store_dir, crawls, progress, files_per_batch=1)
     view = upsert.read_view(spark, store_dir, progress, T.read_redirects(spark, base))
     assert rows(view.decks) == batch
     n_batches = view.decks.sparkSession.read.parquet(f"{store_dir}/deck_log").select("batch_id").distinct().count()

@@ -1,6 +1,7 @@
-"""Person-name normalisation: Unicode NFC, case folding, surrounding white
-space removed. Spark has no NFC function, so this is a small Arrow-batched
-pandas UDF (one vectorised call per batch, not per row)."""
+"""Names of persons and cards in a form in which equal names compare equal.
+
+Spark has no Unicode normalisation, so these are small Arrow-batched pandas
+UDFs. Call them on distinct names."""
 
 from __future__ import annotations
 
@@ -21,6 +22,18 @@ def _normalize(s: pd.Series) -> pd.Series:
     )
 
 
+def _without_marks(s: pd.Series) -> pd.Series:
+    plain = lambda v: "".join(c for c in unicodedata.normalize("NFD", v) if not unicodedata.category(c).startswith("M"))
+    return s.map(lambda v: plain(v).replace("\u2018", "'").replace("\u2019", "'").casefold(), na_action="ignore")
+
+
+def folded_name(c: Column) -> Column:
+    """The name without accents, case and white space, and with plain
+    apostrophes: equal for all spellings of one name (NULL stays NULL)."""
+    ship_by_value(__name__)
+    return F.regexp_replace(F.pandas_udf(_without_marks, T.StringType())(c), r"(?U)\s+", "")
+
+
 def normalized_name(c: Column) -> Column:
     """NFC-normalised, case-folded, stripped text (NULL stays NULL)."""
     ship_by_value(__name__)

@@ -101,8 +101,12 @@ VAULT_MAX_AGE_DAYS = 7
 
 def seeds_league(spark: SparkSession, base: str, url_base: str = LEAGUE_SEED_BASE) -> DataFrame:
     """League seed urls of each league crawl: last 14 days x 8 formats."""
-    c = T.read_crawls(spark, base).filter(F.col("source") == "league")
-    days = c.select(
+    return league_seeds(T.read_crawls(spark, base).filter(F.col("source") == "league"), url_base)
+
+
+def league_seeds(crawls: DataFrame, url_base: str = LEAGUE_SEED_BASE) -> DataFrame:
+    """League seed urls of the given crawls (crawl_id, as_of)."""
+    days = crawls.select(
         "crawl_id",
         F.explode(F.sequence(F.date_sub("as_of", LEAGUE_DAYS - 1), F.col("as_of"))).alias("day"),
     )

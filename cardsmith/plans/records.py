@@ -10,7 +10,7 @@ name and a start date; the end date defaults to the start date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,9 +53,6 @@ TOURNAMENT_META = [
     ("reason", T.StringType()),
 ]
 
-# Reject reasons, in the order a candidate is tested for them.
-REJECT_ORDER = ("no_date", "no_tournament", "bad_json", "bad_count", "missing_fields")
-
 
 def _conform(df: DataFrame, fields) -> list[Column]:
     have = set(df.columns)
@@ -93,12 +90,13 @@ def deck_gate(cands: DataFrame) -> DataFrame:
     return deck_status(cands).filter(F.col("status") == "stored").drop("status", "reason")
 
 
+def rejected(with_status: DataFrame) -> DataFrame:
+    """Rows of the rejects table, from candidates with their status."""
+    return with_status.filter(F.col("status") == "rejected").select("source", "page_id", "page_part", "url", "reason")
+
+
 def deck_rejects(cands: DataFrame) -> DataFrame:
-    return (
-        deck_status(cands)
-        .filter(F.col("status") == "rejected")
-        .select("source", "page_id", "page_part", "url", "reason")
-    )
+    return rejected(deck_status(cands))
 
 
 def tournament_gate(cands: DataFrame) -> DataFrame:
@@ -111,9 +109,8 @@ def tournament_gate(cands: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """Last write wins: per key, the row with the greatest order tuple.
 
-    ``max_by`` over a struct of the whole row is a hash aggregate with a
-    map-side partial step, so a key repeated a million times is reduced in
-    the map tasks before the shuffle (a window would sort every copy).
+    ``max_by`` has a partial step, so a key repeated a million times is reduced
+    in the map tasks before the shuffle (a window would send every copy).
     """
     cols = [c for c in df.columns]
     row = F.struct(*[F.col(c) for c in cols])
@@ -141,7 +138,3 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     cols = df.columns
     best = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("r"))
     return best.select(*[F.col("r")[c].alias(c) for c in cols])
-
-
-def numbered_window(partition: list[str], order: list[str]):
-    return Window.partitionBy(*partition).orderBy(*order)

@@ -97,7 +97,10 @@ class StoreView:
 
 
 def read_view(spark: SparkSession, store_dir: str, progress: DataFrame, redirects: DataFrame,
-              calendar: DataFrame | None = None) -> StoreView:
+              calendar: DataFrame | None = None, batch_id: int | None = None) -> StoreView:
+    """The store over all batches, or with ``batch_id`` only what that batch adds:
+    its own records, looked up in the pages of all batches, and the store decks
+    of any batch that lie between the mark in ``progress`` and the new one."""
     decks = _log(spark, store_dir, "deck_log")
     tours = _log(spark, store_dir, "tournament_log")
     anchors = _log(spark, store_dir, "anchor_log").dropDuplicates(["page_id"])
@@ -114,6 +117,8 @@ def read_view(spark: SparkSession, store_dir: str, progress: DataFrame, redirect
         [F.col("batch_id")],
     ).drop("_lk")
 
+    own = F.lit(True) if batch_id is None else F.col("batch_id") == batch_id
+
     # store decks: only ids inside the run after the mark
     bm = F.broadcast(mark.select("old_mark", "new_mark"))  # one row
     s_id = store.deck_id_of(F.col("url"))
@@ -122,17 +127,17 @@ def read_view(spark: SparkSession, store_dir: str, progress: DataFrame, redirect
     ).drop("old_mark", "new_mark")
     store_pages = store_rows.select("page_id").distinct()
     # vault decks: attach to the latest search page among all anchors
-    v_rows = decks.filter(F.col("source") == vault.SOURCE)
+    v_rows = decks.filter((F.col("source") == vault.SOURCE) & own)
     batch_of = v_rows.select("page_id", "batch_id")
     v_att = vault.attach_tournaments(v_rows.drop("tournament_name", "tournament_url", "tournament_date", "key", "batch_id"), anchors)
     v_att = v_att.join(batch_of, "page_id")
     # text decklists: attach to the latest referring page among all batches
-    txt = R.first_per_key(_log(spark, store_dir, "txt_log"), ["page_id"], [F.col("batch_id")])
+    txt = R.first_per_key(_log(spark, store_dir, "txt_log"), ["page_id"], [F.col("batch_id")]).filter(own)
     page_tours = _log(spark, store_dir, "page_tour_log").dropDuplicates(["page_id"])
     t_att = coverage.attach_referer_tournament(txt.drop("batch_id"), page_tours).join(
         txt.select("page_id", "batch_id"), "page_id"
     )
-    others = decks.filter(~F.col("source").isin(store.SOURCE, vault.SOURCE))
+    others = decks.filter(~F.col("source").isin(store.SOURCE, vault.SOURCE) & own)
     cols = others.columns
     all_decks = (
         others.unionByName(store_rows.select(*cols))
@@ -145,7 +150,7 @@ def read_view(spark: SparkSession, store_dir: str, progress: DataFrame, redirect
 
     # tournaments: store ones only for decks in the run; redirects; gate
     t_store = tours.filter(F.col("source") == store.SOURCE).join(store_pages, "page_id", "left_semi")
-    t_other = tours.filter(F.col("source") != store.SOURCE)
+    t_other = tours.filter((F.col("source") != store.SOURCE) & own)
     t_all = t_other.unionByName(t_store)
     if calendar is not None:
         t_all = t_all.unionByName(calendar_candidates(calendar).withColumn("batch_id", F.lit(0).cast("long")))
@@ -168,11 +173,13 @@ DECK_STORE_COLUMNS = [
 CARD_COLUMNS = ["mainboard", "sideboard", "commandzone"]
 
 
-def run_whole_table(spark: SparkSession, base: str, batch_id: int = 0) -> tuple[str, StoreView]:
-    """Run every layout over the whole page table as one batch into a new
-    store folder; write the store, rejects, counts and the advanced mark."""
+def run_whole_table(spark: SparkSession, base: str, batch_id: int = 0, recovered: bool = False) -> tuple[str, StoreView]:
+    """Run every layout over the whole page table (with the ``recovered`` pages,
+    if asked) as one batch into a new store folder; write the store, rejects,
+    counts and the advanced mark."""
     store_dir = run_folder(spark, "store")
-    write_batch(store_dir, batch_id, T.read_pages(spark, base), T.read_crawls(spark, base))
+    pages = T.read_all_pages(spark, base) if recovered else T.read_pages(spark, base)
+    write_batch(store_dir, batch_id, pages, T.read_crawls(spark, base))
     view = read_view(spark, store_dir, T.read_progress(spark, base), T.read_redirects(spark, base))
     publish(view, store_dir)
     return store_dir, view
@@ -196,9 +203,7 @@ def publish(view: StoreView, store_dir: str) -> None:
     cands = spark.read.parquet(f"{store_dir}/deck_candidates")
     decks_of(cands).write.mode("overwrite").parquet(f"{store_dir}/decks")
     view.tournaments.write.mode("overwrite").parquet(f"{store_dir}/tournaments")
-    cands.filter(F.col("status") == "rejected").select(
-        "source", "page_id", "page_part", "url", "reason"
-    ).write.mode("overwrite").parquet(f"{store_dir}/rejects")
+    R.rejected(cands).write.mode("overwrite").parquet(f"{store_dir}/rejects")
     store.write_mark(view.mark, f"{store_dir}/progress")
     written = StoreView(view.decks, view.tournaments, cands, view.tournament_candidates, view.mark)
     record_count_rows(written).write.mode("overwrite").parquet(f"{store_dir}/counts")
@@ -228,29 +233,75 @@ def record_count_rows(view: StoreView) -> DataFrame:
     ).select("source", "record_type", "x.outcome", "x.n")
 
 
-_STORES: dict[tuple[str, str], str] = {}
+def merge_later_pages(spark: SparkSession, store_dir: str, batch_id: int, pages: DataFrame, crawls: DataFrame,
+                      redirects: DataFrame) -> str:
+    """Merge pages that came later into the stores published under ``store_dir``.
+
+    Returns the folder of the merged stores, with the batch's rejects and the
+    advanced mark. What an earlier run published is read and never changed, so
+    running a batch again gives the same stores. Decks that an earlier run
+    rejected are not tried again.
+    """
+    write_batch(store_dir, batch_id, pages, crawls)
+    new = read_view(spark, store_dir, spark.read.parquet(f"{store_dir}/progress"), redirects, batch_id=batch_id)
+    out = f"{store_dir}/after_batch_{int(batch_id)}"
+    new.deck_candidates.write.mode("overwrite").parquet(f"{out}/deck_candidates")
+    candidates = spark.read.parquet(f"{out}/deck_candidates")
+    for name, added, order in (
+        ("decks", decks_of(candidates), R.deck_order()),
+        ("tournaments", new.tournaments, R.tournament_order()),
+    ):
+        both = spark.read.parquet(f"{store_dir}/{name}").unionByName(added)
+        R.latest_per_key(both, "key", [*order, -F.col("batch_id")]).write.mode("overwrite").parquet(f"{out}/{name}")
+    R.rejected(candidates).write.mode("overwrite").parquet(f"{out}/rejects")
+    store.write_mark(new.mark, f"{out}/progress")
+    return out
+
+
+def store_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the recovered pages into the stores of the fetched ones, and tell
+    which stored decks they added or replaced."""
+    before, _ = run_whole_table(spark, base)
+    after = merge_later_pages(
+        spark, before, 1, T.read_table(spark, base, "recovered_pages"), T.read_crawls(spark, base), T.read_redirects(spark, base)
+    )
+    old = spark.read.parquet(f"{before}/decks").select("key", F.col("page_id").alias("previous_page_id"))
+    return spark.read.parquet(f"{after}/decks").join(old, "key", "left").select(
+        "key", "source", "page_id", "fetched_at", "previous_page_id",
+        F.when(F.col("previous_page_id").isNull(), "added")
+        .when(F.col("previous_page_id") != F.col("page_id"), "replaced")
+        .otherwise("kept").alias("outcome"),
+    )
+
+
+_STORES: dict[tuple, str] = {}
+
+
+def _store_key(spark: SparkSession, base: str, recovered: bool) -> tuple:
+    tables = ["fetched_pages", "recovered_pages"] if recovered else ["fetched_pages"]
+    return spark.sparkContext.applicationId, base, *(T.table_version(spark, base, name) for name in tables)
 
 
-def deck_store_folder(spark: SparkSession, base: str) -> str:
+def deck_store_folder(spark: SparkSession, base: str, recovered: bool = False) -> str:
     """Folder of the published store for this page table, built on first use
-    in the session (the analytics read the store, as a team reads its table)."""
-    key = (spark.sparkContext.applicationId, base)
+    in the session and again when the table's files have changed (the analytics
+    read the store, as a team reads its table)."""
+    key = _store_key(spark, base, recovered)
     if key not in _STORES:
-        store_dir, _ = run_whole_table(spark, base)
-        _STORES[key] = store_dir
+        _STORES[key], _ = run_whole_table(spark, base, recovered=recovered)
     return _STORES[key]
 
 
-def deck_store(spark: SparkSession, base: str) -> DataFrame:
+def deck_store(spark: SparkSession, base: str, recovered: bool = False) -> DataFrame:
     """The deck store (with card lists) built from the whole page table."""
-    return spark.read.parquet(f"{deck_store_folder(spark, base)}/decks")
+    return spark.read.parquet(f"{deck_store_folder(spark, base, recovered)}/decks")
 
 
 def all_sources_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Every layout over the page table as one batch, merged into the deck
     store; returns the store rows."""
     store_dir, _ = run_whole_table(spark, base)
-    _STORES[(spark.sparkContext.applicationId, base)] = store_dir
+    _STORES[_store_key(spark, base, False)] = store_dir
     return spark.read.parquet(f"{store_dir}/decks").select(*DECK_STORE_COLUMNS)
 
 

@@ -265,8 +265,12 @@ def strip_page_param_query(spark: SparkSession, base: str) -> DataFrame:
 def seeds_vault(spark: SparkSession, base: str, site: str = VAULT_SITE) -> DataFrame:
     """Search seed urls of each vault crawl: pages 1-3, 7-day age limit, the
     crawl day as cache buster."""
-    c = T.read_crawls(spark, base).filter(F.col("source") == SOURCE)
-    n = c.select("crawl_id", "as_of", F.explode(F.sequence(F.lit(1), F.lit(3))).alias("page_no"))
+    return search_seeds(T.read_crawls(spark, base).filter(F.col("source") == SOURCE), site)
+
+
+def search_seeds(crawls: DataFrame, site: str = VAULT_SITE) -> DataFrame:
+    """Search seed urls of the given crawls (crawl_id, as_of)."""
+    n = crawls.select("crawl_id", "as_of", F.explode(F.sequence(F.lit(1), F.lit(3))).alias("page_no"))
     url = F.concat(
         F.lit(site + "/decks/search/?search_order=views%2Cdesc&search_format=10&search_age_max_days=7&lng=en&page="),
         F.col("page_no").cast("string"),

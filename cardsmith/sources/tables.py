@@ -33,6 +33,17 @@ def read_pages(spark: SparkSession, base: str, source: str | None = None) -> Dat
     return df
 
 
+def read_all_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The fetched pages and those recovered later, as one page table."""
+    return read_pages(spark, base).unionByName(read_table(spark, base, "recovered_pages"))
+
+
+def table_version(spark: SparkSession, base: str, name: str) -> int:
+    """A number that changes when the files of a table do. Reads no columns."""
+    files = read_table(spark, base, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0
+
+
 def read_crawls(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "crawl_runs")
 
@@ -59,9 +70,3 @@ def read_progress(spark: SparkSession, base: str) -> DataFrame:
 
 def read_calendar(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "event_calendar")
-
-
-def one_row_per_page(df: DataFrame, *extra_keys: str) -> DataFrame:
-    """Drop rows repeated by repeated fetch rows: they share ``page_id`` (and
-    the extra keys) and are equal, so any one of them stands for all."""
-    return df.dropDuplicates(["page_id", *extra_keys])

@@ -94,3 +94,29 @@ def test_counts_history_and_health_agree_with_the_store(spark, sf001):
     crawls = T.read_crawls(spark, sf001)
     assert health.count() == crawls.count()
     assert health.agg({"n_rows": "sum"}).collect()[0][0] == T.read_pages(spark, sf001).count()
+
+
+def test_later_pages_merge_into_the_written_stores(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    before, _ = upsert.run_whole_table(spark, base)
+    later = (T.read_table(spark, base, "recovered_pages"), T.read_crawls(spark, base), T.read_redirects(spark, base))
+    read = lambda folder: {r["key"]: r for r in spark.read.parquet(f"{folder}/decks").collect()}
+    old = read(before)
+    after = upsert.merge_later_pages(spark, before, 1, *later)
+    new = read(after)
+    assert old.keys() < new.keys()
+    place = lambda r: (r["fetched_at"], r["page_id"], r["page_part"] or 0)
+    assert all(place(new[k]) >= place(old[k]) for k in old)
+    marks = [spark.read.parquet(f"{f}/progress").first()["last_id"] for f in (before, after)]
+    assert marks[0] <= marks[1]
+    assert read(upsert.merge_later_pages(spark, before, 1, *later)) == new
+    assert read(before) == old
+
+
+def test_a_changed_page_table_gives_a_new_store(spark, data_dir, tmp_path):
+    pages = T.read_pages(spark, os.path.join(data_dir, "sf0.001")).limit(5)
+    pages.write.parquet(str(tmp_path / "fetched_pages.parquet"))
+    first = T.table_version(spark, str(tmp_path), "fetched_pages")
+    assert T.table_version(spark, str(tmp_path), "fetched_pages") == first
+    pages.write.mode("append").parquet(str(tmp_path / "fetched_pages.parquet"))
+    assert T.table_version(spark, str(tmp_path), "fetched_pages") != first

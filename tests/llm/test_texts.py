@@ -2,6 +2,8 @@
 
 import random
 import re
+import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,27 @@ def test_licenses(documents, odd):
     assert licenses.scan_licenses(odd.limit(0)).count() == 0
 
 
+def test_long_licenses_and_headers(documents):
+    """Whole licences in any line width, and headers that run over several lines."""
+    folder = Path(licenses.__file__).parent / "license_texts"
+    whole = {f.stem: f.read_text("utf-8") for f in sorted(folder.iterdir())}
+    narrow = {name: "\n".join(f" * {line}" for line in textwrap.wrap(text, 60)) for name, text in whole.items() if name.startswith(("CC-", "BSL", "Unl"))}
+    terms = whole["Apache-2.0"].split("APPENDIX")[0]
+    headers = {
+        "Apache-2.0": 'A story.\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file.',
+        "GPL-3.0-or-later": "# tool - sorts\n#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# More text",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one. */",
+        "CC-BY-SA-4.0": "A tale. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. The end.",
+        "GPL-2.0-only": "A tool.\nReleased under the GPLv2.\nThe end.",
+    }
+    texts = [*whole.values(), *narrow.values(), terms, *headers.values()]
+    got = [(r.license, r.notices) for r in licenses.scan_licenses(documents(texts)).orderBy("doc_id").collect()]
+    n = len(texts) - len(headers)
+    assert [x[0] for x in got[:n]] == [*whole, *narrow, "Apache-2.0"]
+    assert got[n:] == [(None, [name]) for name in headers]
+
+
 def test_repeated_passages(documents, odd):
     rng = random.Random(4)
     passage, line = prose(rng, 60), prose(rng, 12)

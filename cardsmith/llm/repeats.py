@@ -7,7 +7,8 @@ stands in a line. Units are compared without case, punctuation and spacing, by a
 first place there; the others lose it.
 
 Single units repeat by chance. A stretch is removed only when its repeated units
-have ``LEAST_RUN`` words together, or fill a line of ``LEAST_LINE`` words.
+have ``LEAST_RUN`` words together, or fill a line of ``LEAST_LINE`` words. In scripts
+without spaces each character is compared like a word, and counts as part of one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsmith.llm.shared import written
-from cardsmith.llm.words import mixed, shards, span_keys, split_words
+from cardsmith.llm.words import HALF_WORD, QUARTER_WORD, beyond_ascii, mixed, shards, span_keys, split_words
 
 LEAST_RUN = 16
 LEAST_LINE = 8
@@ -34,8 +35,13 @@ IS_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80
 
 def _units(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text, first byte, end byte, number of words, digest and line of each unit."""
-    w = split_words(data, at, IS_WORD)
+    special = first, _, kind = beyond_ascii(data)
+    w = split_words(data, at, IS_WORD, special)
     n = len(w.start)
+    count = np.ones(n)
+    for part, share in ((HALF_WORD, 0.5), (QUARTER_WORD, 0.25)):
+        count[np.searchsorted(w.start, first[kind == part])] = share
+    count = np.concatenate([[0], np.cumsum(count)])
     line = np.searchsorted(np.flatnonzero(data == 10), w.start) + w.text
     pair = mixed(w.key[:-1] + np.uint64(3) * w.key[1:]) if n else w.key
     cut = np.zeros(n, bool)
@@ -49,7 +55,7 @@ def _units(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     last = cut | np.append(line[1:] != line[:-1], True)[:n]
     end = np.flatnonzero(last) + 1
     start = np.concatenate([[0], end[:-1]]).astype(np.int64) if len(end) else end
-    return w.text[start], w.start[start], w.end[end - 1], end - start, span_keys(w.key, start, end).view(np.int64), line[start]
+    return w.text[start], w.start[start], w.end[end - 1], count[end] - count[start], span_keys(w.key, start, end).view(np.int64), line[start]
 
 
 def _first_in_text(text: np.ndarray, digest: np.ndarray) -> np.ndarray:

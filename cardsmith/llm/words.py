@@ -7,9 +7,10 @@ a shard makes a larger one.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,13 +66,52 @@ def span_keys(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed((sums[end] - sums[start]) * inverse[start])
 
 
-def split_words(data: np.ndarray, at: np.ndarray, is_word: np.ndarray) -> Words:
+# Kinds of characters beyond ASCII: letters, marks between words, and characters of
+# scripts without spaces, of which two or about four make a word.
+LETTER, BETWEEN, HALF_WORD, QUARTER_WORD = range(4)
+_HALF = [(0x3005, 0x3007), (0x3041, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+_QUARTER = [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF)]
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """Kind of each character."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for ranges, kind in ((_HALF, HALF_WORD), (_QUARTER, QUARTER_WORD)):
+        for a, b in ranges:
+            kinds[a : b + 1] = kind
+    kinds[[c for c in range(0x80, 0x20000) if unicodedata.category(chr(c))[0] in "PZ"]] = BETWEEN
+    return kinds
+
+
+def beyond_ascii(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end byte and kind of each character beyond ASCII that is no letter
+    of a script with spaces."""
+    at = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    code = data[at].astype(np.int64) & (0x7F >> size)
+    for k in (1, 2, 3):
+        more = size > k
+        code[more] = code[more] << 6 | data[at[more] + k] & 0x3F
+    kind = _kinds()[code] if len(at) else np.zeros(0, np.uint8)
+    told = kind != LETTER
+    return at[told], (at + size)[told], kind[told]
+
+
+def split_words(data: np.ndarray, at: np.ndarray, is_word: np.ndarray, special: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> Words:
     """Words (runs of bytes marked in ``is_word``) of the texts that begin at
-    ``at`` in ``data``; no word spans two texts."""
+    ``at`` in ``data``; no word spans two texts. With ``special``, the result of
+    ``beyond_ascii``, words end at marks beyond ASCII too, and each character of a
+    script without spaces is a word."""
     data = LOWER[data]
     inside = is_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
+    if special is not None:
+        first, end, kind = special
+        for k in range(4):
+            inside[(first + k)[(kind == BETWEEN) & (first + k < end)]] = False
+        edge[first] = edge[end] = True
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
     start = np.flatnonzero(inside & (~before | edge[:-1]))
     after = np.concatenate([inside[1:], [False]]) if len(data) else inside

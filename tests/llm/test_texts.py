@@ -81,6 +81,23 @@ def test_repeated_passages(documents, odd):
     assert repeats.without_repeats(odd.limit(0)).count() == 0
 
 
+def test_repeated_passages_without_spaces(documents):
+    """Made-up paragraphs in scripts that put no spaces between words."""
+    rng = random.Random(5)
+
+    def signs(n, first, last):
+        return "".join(chr(rng.randint(first, last)) + ("，" if k % 12 == 11 and first > 0x3000 else "") for k in range(n))
+
+    for script in ((0x4E00, 0x9FA0), (0x0E01, 0x0E2E)):
+        passage, short = signs(240, *script), signs(10, *script)
+        texts = [f"{signs(90, *script)}{passage}{signs(90, *script)}\n{short}", f"{signs(80, *script)}{passage}{signs(80, *script)}\n{short}", f"{signs(50, *script)}\n{passage}\n{signs(30, *script)}\n{short}"]
+        got = {r.doc_id: r.text for r in repeats.remove_repeats(documents(texts)).collect()}
+        assert got[0] == texts[0]
+        for i in (1, 2):
+            assert not any(passage[k : k + 60] in got[i] for k in range(180))
+            assert got[i][:50] == texts[i][:50] and got[i].endswith(short)
+
+
 def test_toxicity_on_unseen_forms(spark, documents, odd):
     rng = random.Random(9)
     # Made-up insults; the tests use endings that training never saw.

@@ -2,7 +2,7 @@
 
 Each line is a unit. Long lines are cut into shorter units at places that depend
 only on the words around them, so a passage has the same units wherever it
-stands in a line. Units are compared without case, punctuation and spacing, by a
+stands in a line. A run of one word or short phrase is a unit. Units are compared without case, punctuation and spacing, by a
 64-bit digest. The document with the smallest id keeps a repeated unit, at its
 first place there; the others lose it.
 
@@ -33,6 +33,25 @@ IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
+def _cut_at_runs(cut: np.ndarray, pair: np.ndarray, line: np.ndarray) -> None:
+    """Marks in ``cut`` the last word before each run of a word or short phrase that is
+    said over and over, and the last word of the run, but none between them.
+    ``pair``: hash of each two neighbours."""
+    n, tied = len(line), np.zeros(len(pair), bool)
+    for k in range(1, CONTEXT + 1):
+        again = (pair[:-k] == pair[k:]) & (line[: n - 1 - k] == line[k + 1 :])
+        tied[:-k] |= again
+        tied[k:] |= again
+    edge = np.flatnonzero(np.diff(np.concatenate([[False], tied, [False]]).astype(np.int8))).reshape(-1, 2)
+    edge = edge[edge[:, 1] - edge[:, 0] >= 2 * CONTEXT]
+    within = np.zeros(n + 1, np.int8)
+    within[edge[:, 0]] += 1
+    within[edge[:, 1]] -= 1
+    cut &= np.cumsum(within[:n]) == 0
+    cut[edge[:, 1]] = True
+    cut[edge[edge[:, 0] > 0, 0] - 1] = True
+
+
 def _units(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text, first byte, end byte, number of words, digest and line of each unit."""
     special = first, _, kind = beyond_ascii(data)
@@ -52,6 +71,7 @@ def _units(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         for k in range(1, c + 1):
             low &= (here < pair[c + k : n - c - 1 + k]) & (here <= pair[c - k : n - c - 1 - k])
         cut[c : n - c - 1] = low
+        _cut_at_runs(cut, pair, line)
     last = cut | np.append(line[1:] != line[:-1], True)[:n]
     end = np.flatnonzero(last) + 1
     start = np.concatenate([[0], end[:-1]]).astype(np.int64) if len(end) else end

@@ -98,6 +98,16 @@ def test_repeated_passages_without_spaces(documents):
             assert got[i][:50] == texts[i][:50] and got[i].endswith(short)
 
 
+def test_repeated_runs_of_one_word(documents):
+    """A run of one word, or of a short phrase, inside lines that are different."""
+    rng = random.Random(6)
+    for run in ("na " * 60, "one two three " * 20):
+        texts = [f"{prose(rng, 30)} {run}{prose(rng, 30)}" for _ in range(2)]
+        got = {r.doc_id: r.text for r in repeats.remove_repeats(documents(texts)).collect()}
+        assert got[0] == texts[0]
+        assert run[:60] not in got[1] and got[1][:80] == texts[1][:80] and got[1][-80:] == texts[1][-80:]
+
+
 def test_toxicity_on_unseen_forms(spark, documents, odd):
     rng = random.Random(9)
     # Made-up insults; the tests use endings that training never saw.

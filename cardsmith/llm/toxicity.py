@@ -46,6 +46,11 @@ START = 0.1
 # Words whose scores a task keeps at hand.
 KEPT_WORDS = 400_000
 
+# Longer words, as in scripts without spaces, are read in pieces of PIECE characters
+# that overlap by an n-gram.
+LONGEST = 60
+PIECE = 12
+
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -53,9 +58,24 @@ def _bucket(gram: str) -> int:
     return zlib.crc32(gram.encode("utf-8", "surrogatepass")) % BUCKETS
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-case words of a text, long ones in pieces."""
+    words = (text or "").lower().split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    out = []
+    for w in words:
+        if len(w) > LONGEST and len(w := EDGE.sub("", w)) > LONGEST:
+            step = PIECE - max(GRAMS)
+            out += [w[i : i + PIECE] for i in range(0, len(w) - max(GRAMS), step)]
+        else:
+            out.append(w)
+    return out
+
+
 def grams_of(word: str) -> list[str]:
     """The whole word and its character n-grams."""
-    w = f"<{EDGE.sub('', word)[:60]}>"
+    w = f"<{EDGE.sub('', word)}>"
     return [w, *[w[i : i + n] for n in GRAMS for i in range(len(w) - n + 1)]]
 
 
@@ -108,7 +128,7 @@ def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None:
     """The model: a weight for each n-gram bucket, then the bias. None unless
     both classes have a text with words."""
-    rows = [(w, int(y)) for t, y in zip(texts, labels) if y is not None and (w := (t or "").lower().split())]
+    rows = [(w, int(y)) for t, y in zip(texts, labels) if y is not None and (w := words_of(t))]
     if len({y for _, y in rows}) < 2:
         return None
     rng = np.random.default_rng(seed)
@@ -181,7 +201,7 @@ def score_text(text: str | None, known: _WordScores) -> float:
     """Probability that the text is toxic. A text without words has that of an
     unremarkable window."""
     bias = float(known.model[-1])
-    words = (text or "").lower().split()
+    words = words_of(text)
     if not words:
         return 1 / (1 + np.exp(-bias))
     scores = np.fromiter(map(known.__getitem__, words), np.float64, len(words))

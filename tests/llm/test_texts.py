@@ -108,6 +108,23 @@ def test_repeated_runs_of_one_word(documents):
         assert run[:60] not in got[1] and got[1][:80] == texts[1][:80] and got[1][-80:] == texts[1][-80:]
 
 
+def test_toxicity_in_long_words():
+    """Made-up insults late in words that are joined without spaces."""
+    rng = random.Random(10)
+
+    def text(bad, n=40):
+        words = re.findall(r"\w+", prose(rng, n))
+        for _ in range(3 * bad):
+            words.insert(rng.randrange(len(words) // 2, len(words)), rng.choice(["gromblat", "vexhund", "skurzwik"]))
+        return words
+
+    labels = [int(i % 3 == 0) for i in range(600)]
+    known = toxicity._WordScores(toxicity.fit([" ".join(text(y)) for y in labels], labels))
+    for joint in ("_", ""):
+        right = sum((toxicity.score_text(joint.join(text(i % 2)), known) >= toxicity.THRESHOLD) == i % 2 for i in range(100))
+        assert right >= 90
+
+
 def test_toxicity_on_unseen_forms(spark, documents, odd):
     rng = random.Random(9)
     # Made-up insults; the tests use endings that training never saw.

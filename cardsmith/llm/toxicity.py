@@ -3,7 +3,8 @@
 A word is the mean of the embeddings of its character n-grams, a window of
 words is the mean of its words, and a linear softmax over two classes reads the
 window. A text's odds are the sum of its windows' odds, so one abusive passage
-counts as much in a long text as in a short one. Embeddings and softmax are
+counts as much in a long text as in a short one. What windows of clean texts add on
+average is taken off again, or long texts would be toxic by their length. Embeddings and softmax are
 trained together in numpy. Misspelt or inflected forms share n-grams with the
 forms seen in training, so they share their vectors.
 
@@ -126,7 +127,8 @@ def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None:
-    """The model: a weight for each n-gram bucket, then the bias. None unless
+    """The model: a weight for each n-gram bucket, then what a window
+    of a clean text adds on average, then the bias. None unless
     both classes have a text with words."""
     rows = [(w, int(y)) for t, y in zip(texts, labels) if y is not None and (w := words_of(t))]
     if len({y for _, y in rows}) < 2:
@@ -145,6 +147,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None
     bias = np.array([2.0, -2.0], np.float32)
     seen = None
     for _ in range(max(EPOCHS, -(-UPDATES // len(batches)))):
+        usual = []
         for b in batches:
             words = _sums(b.word, table[b.rows][b.gram] * b.share[:, None], b.n_words)
             windows = np.add.reduceat(words[b.uses], b.window_at) / b.window_n[:, None]
@@ -152,6 +155,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None
             odds = logits[:, 1] - logits[:, 0]
             most = np.maximum.reduceat(odds, b.text_at)
             text = np.searchsorted(b.text_at, np.arange(len(odds)), side="right") - 1
+            usual.append(np.exp(np.minimum(odds, 0))[b.labels[text] == 0])
             share = np.exp(odds - most[text])
             total = np.add.reduceat(share, b.text_at)
             score = 1 / (1 + np.exp(-np.clip(most + np.log(total), -30, 30)))
@@ -167,7 +171,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None
             table[b.rows] -= RATE * d_rows / np.sqrt(seen[b.rows])
             softmax -= 0.02 * np.clip(windows.T @ d_logits, -1, 1)
             bias -= 0.3 * d_logits.sum(0)
-    return np.append(table @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0]).astype(np.float32)
+    return np.append(table @ (softmax[:, 1] - softmax[:, 0]), [np.concatenate(usual).mean(), bias[1] - bias[0]]).astype(np.float32)
 
 
 class _GramScores(dict):
@@ -208,7 +212,9 @@ def score_text(text: str | None, known: _WordScores) -> float:
     at = np.arange(0, len(words), WINDOW)
     odds = np.add.reduceat(scores, at) / np.diff(np.append(at, len(words))) + bias
     most = odds.max()
-    return float(1 / (1 + np.exp(-np.clip(most + np.log(np.exp(odds - most).sum()), -30, 30))))
+    # The strongest window always counts in full.
+    more = np.exp(odds - most).sum() - (len(odds) - 1) * float(known.model[-2]) * np.exp(-most)
+    return float(1 / (1 + np.exp(-np.clip(most + np.log(max(1.0, more)), -30, 30))))
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = PER_CLASS) -> np.ndarray | None:
@@ -236,7 +242,7 @@ def toxicity(text: Column, model: np.ndarray | None, documents: DataFrame) -> Co
     """Score column for ``text``; 0.0 everywhere when there is no model."""
     if model is None:
         return F.lit(0.0)
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # BUCKETS + 1 numbers
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # BUCKETS + 2 numbers
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -5,6 +5,7 @@ import re
 import textwrap
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,16 @@ def test_toxicity_in_long_words():
         assert right >= 90
 
 
+def test_toxicity_of_long_clean_texts():
+    """Thousands of unremarkable windows do not add up; one strong window still counts."""
+    model = np.zeros(toxicity.BUCKETS + 2, np.float32)
+    model[-2:] = np.exp(-5), -5
+    known = toxicity._WordScores(model)
+    known["gromblat"] = 80.0  # made-up insult
+    assert toxicity.score_text("word " * 40_000, known) < 0.1
+    assert toxicity.score_text("word " * 40_000 + "gromblat", known) > toxicity.THRESHOLD
+
+
 def test_toxicity_on_unseen_forms(spark, documents, odd):
     rng = random.Random(9)
     # Made-up insults; the tests use endings that training never saw.

@@ -39,12 +39,15 @@ CONTENT_WORDS = set("article content post entry story main body text".split())
 
 # Odds (as logarithms) of a block by its nearest telling container, and by itself.
 IN_BOILER, IN_CONTENT = -6.0, 5.0
+# In a form, which may hold a whole page: an article or main element in it is content.
+IN_FORM = -5.99
 BASE, HEADING, LONG_TEXT, SHORT_TEXT, MOSTLY_LINKS = 0.2, 0.5, 1.5, -0.1, -2.5
 # Strength of the tie between neighbours in one container, in two, and across others.
 SAME, NEAR, ACROSS = 1.0, 0.3, 0.4
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(?P<unread>" + "|".join(UNREAD) + r")(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=unread)\s*>|(?=<body[\s>])|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^>]*>|<[!?][^>]*>",
@@ -55,19 +58,21 @@ ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*(?:
 
 def _purpose(tag: str, rest: str, within: float) -> float:
     """Odds that an element gives the blocks in it; ``within``: those it stands in."""
-    if within < 0:
+    if within == IN_BOILER:
         return within
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(rest)} if rest else {}
     words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", f"{found.get('class', '')} {found.get('id', '')}").lower()))
     role = found.get("role", "").lower()
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "").lower()
-    if tag in BOILER_TAGS or role in BOILER_ROLES or hidden or (tag == "header" and within <= 0):
+    if tag in BOILER_TAGS - {"form", "fieldset"} or role in BOILER_ROLES or hidden or (tag == "header" and within <= 0):
         return IN_BOILER
     boiler, content = words & BOILER_WORDS, words & CONTENT_WORDS
     if tag in ("article", "main") or role in ("main", "article"):
         return IN_BOILER if words & {"comment", "comments", "related"} else IN_CONTENT
     if boiler and not content and tag != "header" or boiler & {"comment", "comments"}:
         return IN_BOILER
+    if within == IN_FORM or tag in ("form", "fieldset"):
+        return IN_FORM
     return IN_CONTENT if content and not boiler else within
 
 

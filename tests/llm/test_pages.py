@@ -27,6 +27,16 @@ def test_main_text(spark):
     assert main_text.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_self_closed_drawings_and_forms_around_pages():
+    story = "This is a sentence of a story that is long enough to be read as content, and it goes on for a while."
+    for drawing in ('<svg class="a/b" />', "<math/>", '<svg viewBox="0 0 1 1"><path d="M0"/>unread</svg>'):
+        assert main_text.main_text(f"<body><article><p>{story}</p>{drawing}<p>{story}</p></article></body>") == f"{story}\n{story}"
+    page = '<body><form id="whole"><nav><article>Home page</article></nav>{}<div><label>Your name</label></div></form></body>'
+    for tag in ("article", "main"):
+        assert main_text.main_text(page.format(f"<{tag}><p>{story}</p><p>{story}</p></{tag}>")) == f"{story}\n{story}"
+    assert main_text.main_text(page.format(f"<div><p>{story}</p></div>")) == ""
+
+
 def test_minimum_cut_against_all_labellings():
     rng = random.Random(1)
     for _ in range(300):

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsmith.config import run_folder
-from cardsmith.llm import archives, chats, decontaminate, licenses, main_text, packing, quality, repeats, simhash, toxicity
+from cardsmith.llm import alignment, archives, chats, decontaminate, licenses, main_text, packing, quality, repeats, secret_scan, simhash, toxicity
+from cardsmith.llm.shared import written
 
-# File of the tokenizer in the folder that TOKENIZER_DIR names.
+# Files of the tokenizers in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id) -> F.Column:
@@ -94,3 +97,19 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "matches",
     )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie in each document, and how common their links are."""
+    documents = table(spark, folder, "documents")
+    return alignment.align_tokenizers(documents, tokenizer_file(BYTE_LEVEL), tokenizer_file(PIECES))[0]
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document, by a new ledger that all documents are scanned into."""
+    documents = table(spark, folder, "documents")
+    found = secret_scan.findings(documents, written(secret_scan.scan_unseen(documents), "secret_ledger"))
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))

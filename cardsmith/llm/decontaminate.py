@@ -145,11 +145,13 @@ def _find(texts: pa.Array, tests: Tests) -> Iterator[dict]:
 
 
 def _matches(text: Column, tests: Tests, documents: DataFrame) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(tests)  # a block of bounded size
+    # A block of bounded size. Its fields are sent, not the object, whose class only
+    # executors with this package would know.
+    shared = documents.sparkSession.sparkContext.broadcast(vars(tests))
 
     @F.arrow_udf(FOUND)
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array(_find(texts, shared.value), FOUND_ARROW)
+        return pa.array(_find(texts, Tests(**shared.value)), FOUND_ARROW)
 
     return found(text)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +35,21 @@ class Words:
     at: np.ndarray  # byte offset of each text; then the total
 
 
-@lru_cache(2)
+# Tables made when first needed. Kept in a plain dictionary, as cached functions
+# can't travel with a task.
+_made: dict[str, tuple[np.ndarray, ...]] = {}
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2**64."""
-    out = []
-    for base in (_ODD, pow(_ODD, -1, 1 << 64)):
-        p = np.full(size, base, np.uint64)
-        p[0] = 1
-        out.append(np.multiply.accumulate(p))
-    return out[0], out[1]
+    """Powers of an odd number and of its inverse, modulo 2**64; ``size`` at least."""
+    if len(_made.get("powers", [()])[0]) < size:
+        out = []
+        for base in (_ODD, pow(_ODD, -1, 1 << 64)):
+            p = np.full(size, base, np.uint64)
+            p[0] = 1
+            out.append(np.multiply.accumulate(p))
+        _made["powers"] = tuple(out)
+    return _made["powers"]
 
 
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,14 +78,16 @@ _HALF = [(0x3005, 0x3007), (0x3041, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
 _QUARTER = [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF)]
 
 
-@cache
 def _kinds() -> np.ndarray:
     """Kind of each character."""
+    if "kinds" in _made:
+        return _made["kinds"][0]
     kinds = np.zeros(0x110000, np.uint8)
     for ranges, kind in ((_HALF, HALF_WORD), (_QUARTER, QUARTER_WORD)):
         for a, b in ranges:
             kinds[a : b + 1] = kind
     kinds[[c for c in range(0x80, 0x20000) if unicodedata.category(chr(c))[0] in "PZ"]] = BETWEEN
+    _made["kinds"] = (kinds,)
     return kinds
 
 

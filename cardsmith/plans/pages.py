@@ -215,9 +215,8 @@ def format_classify(spark: SparkSession, base: str) -> DataFrame:
     pages = T.read_pages(spark, base)
     facts = league.page_facts(league.league_nodes(pages))
     lg = facts.select(F.lit("league").alias("kind"), F.coalesce("title", F.lit("")).alias("text"))
-    lines = coverage.index_lines(pages).filter(F.col("text").rlike(coverage.EVENT_LINE))
-    idx = lines.select(
-        F.lit("index").alias("kind"), F.regexp_extract("text", coverage.EVENT_LINE, 5).alias("text")
+    idx = coverage.index_lines(pages).select(
+        F.lit("index").alias("kind"), coverage.event_parts(F.col("text"))["fmt_text"].alias("text")
     ).filter(F.col("text") != "")
     cal = T.read_calendar(spark, base)
     first = cal.agg(F.min("line_no").alias("head"))

@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsmith.functions.text import ustrip
+
 CARD = T.StructType(
     [
         T.StructField("pos", T.IntegerType()),
@@ -15,6 +17,8 @@ CARD = T.StructType(
     ]
 )
 CARD_LIST = T.ArrayType(CARD)
+
+
 def empty_cards() -> Column:
     return F.array().cast(CARD_LIST)
 
@@ -51,8 +55,18 @@ def parse_line(line: Column) -> Column:
     )
 
 
-def numbered(cards: Column) -> Column:
-    """Renumber an ordered list of (qty, name) structs to pos 1..n."""
-    return F.transform(
-        cards, lambda x, i: card(i + 1, x["qty"], x["name"])
-    )
+def read_count(text: Column) -> Column:
+    """Number of copies that a count text says: 1 when there is none, null when it
+    isn't a whole number."""
+    return F.when(text.isNull(), F.lit(1)).otherwise(ustrip(text).try_cast("int"))
+
+
+def is_bad_count(text: Column) -> Column:
+    """Whether a count text is anything but digits that fit an int."""
+    plain = ustrip(text)
+    return text.isNotNull() & ~(plain.rlike("^[0-9]+$") & plain.try_cast("int").isNotNull())
+
+
+def zone_cards(entries: Column, zone: str) -> Column:
+    """Card list of one zone from entries (``zone, count, name``) in page order."""
+    return F.transform(F.filter(entries, lambda e: e["zone"] == zone), lambda e, i: card(i + 1, read_count(e["count"]), e["name"]))

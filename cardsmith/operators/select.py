@@ -22,15 +22,6 @@ def has_class(value: str) -> Pred:
     return lambda s: F.coalesce(s["cls"], F.lit("")).contains(value)
 
 
-def class_token(value: str) -> Pred:
-    """Class attribute has the whole token."""
-    return lambda s: F.array_contains(F.split(F.trim(F.coalesce(s["cls"], F.lit(""))), r"\s+"), value)
-
-
-def id_contains(value: str) -> Pred:
-    return lambda s: F.coalesce(s["id"], F.lit("")).contains(value)
-
-
 def id_is(value: str) -> Pred:
     return lambda s: F.coalesce(s["id"], F.lit("")) == value
 

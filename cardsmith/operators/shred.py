@@ -92,8 +92,9 @@ P_SCOPE_BOUNDARY = frozenset({"td", "th", "table", "button", "object", "marquee"
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, paths: bool) -> None:
         super().__init__(convert_charrefs=True)
+        self.paths = paths
         self.rows: list[list] = []
         self.stack: list[int] = []  # row indexes of open elements
         self.sib_counts: list[dict] = [{}]  # per open element (+ top level)
@@ -127,10 +128,9 @@ class _TreeBuilder(HTMLParser):
         counts = self.sib_counts[-1]
         counts[tag] = counts.get(tag, 0) + 1
         pos = len(self.rows)
-        path = [
-            (self.rows[a][0], self.rows[a][3], self.rows[a][4], self.rows[a][5], self.rows[a][9])
-            for a in self.stack
-        ]
+        path = None
+        if self.paths:
+            path = [(self.rows[a][0], self.rows[a][3], self.rows[a][4], self.rows[a][5], self.rows[a][9]) for a in self.stack]
         parent_pos = self.rows[parent][0] if parent >= 0 else -1
         self.rows.append(
             [pos, pos, len(self.stack), tag, id_, cls, href, text, parent_pos, counts[tag], path]
@@ -194,10 +194,10 @@ class _TreeBuilder(HTMLParser):
         return self.rows
 
 
-def shred_html(html: str) -> list[list]:
+def shred_html(html: str, paths: bool = False) -> list[list]:
     """Node rows of one page: [pos, end_pos, depth, tag, id, cls, href, text,
-    parent, sib, path]."""
-    b = _TreeBuilder()
+    parent, sib, path]; the path only when asked for."""
+    b = _TreeBuilder(paths)
     b.feed(html)
     return b.finish()
 
@@ -259,7 +259,7 @@ def _shred_batches(batches, keep_tags):
         for page_id, html in zip(ids, htmls):
             if html is None:
                 continue
-            for r in shred_html(html):
+            for r in shred_html(html, paths=True):
                 if keep_tags is not None and r[3] not in keep_tags:
                     continue
                 cols[0].append(page_id)
@@ -276,7 +276,8 @@ def _shred_batches(batches, keep_tags):
 
 
 def shred(pages: DataFrame, keep_tags: set[str] | None = None) -> DataFrame:
-    """Node table of the pages (columns ``page_id`` and ``html`` are read).
+    """Node table of the pages (columns ``page_id`` and ``html`` are read). Pages are
+    parsed in the tasks that scan them: the size of scan splits sets how many.
 
     ``keep_tags`` drops, inside the task, node rows of other tags (use '#text'
     for text nodes); ancestry is kept in ``path`` either way. Apply page
@@ -287,10 +288,4 @@ def shred(pages: DataFrame, keep_tags: set[str] | None = None) -> DataFrame:
     ship_by_value(__name__)
     tags = frozenset(keep_tags) if keep_tags is not None else None
     src = pages.select("page_id", "html").filter(F.col("html").isNotNull())
-    # Parsing is CPU-bound Python: when the scan yields fewer splits than there
-    # are task slots (a few large files), spread the pages over all slots. At
-    # scale the scan has far more splits than slots and nothing is shuffled.
-    slots = src.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < slots:
-        src = src.repartition(slots)
     return src.mapInArrow(lambda it: _shred_batches(it, tags), NODE_SCHEMA)

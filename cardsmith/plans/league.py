@@ -6,25 +6,23 @@ Each block has a player heading (``h4``) and card rows (``span.row``) in a
 main container and a sideboard container; a card row holds a count and a name
 (a link, or plain text).
 
-Plan: one map-side pass shreds league pages into text nodes (plus the ``div``
-elements that delimit blocks); every field is a row-local test on a node's
-ancestry; the small node rows are hash-partitioned once by ``page_id`` and all
-grouping and numbering below reuses that partitioning (no further shuffle until
-the per-key last-write-wins step).
+Plan: each page is parsed where it is scanned and stays one row; its fields and
+deck blocks are read with array functions, and deck rows come out of it without
+any exchange. Only the last-write-wins step moves rows, by deck key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsmith.config import materialize, run_folder
-from cardsmith.functions.cards import card, empty_cards
+from cardsmith.functions.cards import zone_cards
 from cardsmith.functions.dates import parse_long_date
 from cardsmith.functions.formats import league_format
 from cardsmith.functions.text import ustrip
 from cardsmith.operators import select as S
-from cardsmith.operators.shred import shred
+from cardsmith.operators import tree
 from cardsmith.plans import records as R
 from cardsmith.sources import tables as T
 
@@ -34,183 +32,74 @@ SOURCE = "league"
 TOURNAMENT_NAME = "MTGO %s %s (%s)"
 
 
-def league_nodes(pages: DataFrame) -> DataFrame:
-    """Text nodes and div elements of league pages, partitioned by page."""
-    lp = pages.filter((F.col("source") == SOURCE) & F.col("html").isNotNull())
-    nodes = shred(lp, keep_tags={"#text", "div"})
-    return materialize(nodes.repartition("page_id"))
+POSTED = S.both(S.tag_is("p"), S.has_class("posted-in"))
 
 
-def _block_col(path):
-    return S.child_under(path, S.both(S.tag_is("div"), S.has_class("decklists")))
+def card_entries(nodes: Column, block: Column) -> Column:
+    """Named card rows of a deck block in page order: array of ``zone, count, name``."""
+    row = S.both(S.tag_is("span"), S.has_class("row"))
+    count = S.both(S.tag_is("span"), S.has_class("card-count"))
+    name = S.both(S.tag_is("span"), S.has_class("card-name"))
 
+    def entry(r: Column) -> Column:
+        inner, above = tree.inside(nodes, r), tree.parent(nodes, r)
+        is_main = (above["tag"] == "div") & S.has_class("sorted-by-overview-container")(tree.parent(nodes, above))
+        named = F.coalesce(tree.first_text(tree.texts(inner, nodes, S.tag_is("a"), name)), tree.first_text(tree.texts(inner, nodes, name)))
+        return F.struct(
+            F.when(is_main, "main").when(S.has_class("sorted-by-sideboard-container")(above), "side").alias("zone"),
+            tree.first_text(tree.texts(inner, nodes, count)).alias("count"), named.alias("name"),
+        )
 
-def deck_blocks(nodes: DataFrame) -> DataFrame:
-    """page_id, block_pos, page_part (0-based block order) of every div child
-    of a div.decklists."""
-    p = F.col("path")
-    blocks = nodes.filter(
-        (F.col("tag") == "div")
-        & S.parent_step(p)["tag"].eqNullSafe("div")
-        & F.coalesce(S.parent_step(p)["cls"], F.lit("")).contains("decklists")
-    ).select("page_id", F.col("pos").alias("block_pos")).dropDuplicates(["page_id", "block_pos"])
-    w = Window.partitionBy("page_id").orderBy("block_pos")
-    return blocks.withColumn("page_part", (F.row_number().over(w) - 1).cast("int"))
+    return F.filter(F.transform(tree.elements(tree.inside(nodes, block), row), entry), lambda e: e["zone"].isNotNull() & e["name"].isNotNull())
 
 
-def block_cards(nodes: DataFrame) -> DataFrame:
-    """Card rows of each block: page_id, block_pos, zone, card struct."""
-    p = F.col("path")
-    row_i = S.first_index(p, S.both(S.tag_is("span"), S.has_class("row")))
-    row = S.step_at(p, row_i - 1)
-    row_parent = S.step_at(p, row_i - 2)
-    row_grand = S.step_at(p, row_i - 3)
-    par = S.parent_step(p)
-    gpar = S.grandparent_step(p)
-    is_main = (
-        row_parent["tag"].eqNullSafe("div")
-        & F.coalesce(row_grand["cls"], F.lit("")).contains("sorted-by-overview-container")
+def league_pages(pages: DataFrame) -> DataFrame:
+    """One row per league page: ``page_id, url, fetched_at, crawl_id``, its ``title``,
+    ``posted`` text and ``blocks`` (player, card entries) in page order."""
+    nodes = F.col("nodes")
+    is_block = lambda n: (n["tag"] == "div") & F.coalesce(S.both(S.tag_is("div"), S.has_class("decklists"))(tree.parent(nodes, n)), F.lit(False))
+    block = lambda b: F.struct(
+        # The heading says "player (wins-losses)".
+        F.coalesce(F.substring_index(tree.first_text(tree.texts(tree.inside(nodes, b), nodes, S.tag_is("h4"))), " (", 1), F.lit("")).alias("player"),
+        card_entries(nodes, b).alias("entries"),
     )
-    is_side = F.coalesce(row_parent["cls"], F.lit("")).contains("sorted-by-sideboard-container")
-    is_count = par["tag"].eqNullSafe("span") & F.coalesce(par["cls"], F.lit("")).contains("card-count")
-    is_name_a = (
-        par["tag"].eqNullSafe("a")
-        & gpar["tag"].eqNullSafe("span")
-        & F.coalesce(gpar["cls"], F.lit("")).contains("card-name")
-    )
-    is_name_span = par["tag"].eqNullSafe("span") & F.coalesce(par["cls"], F.lit("")).contains("card-name")
-    t = S.texts(nodes).filter(row_i > 0).select(
-        "page_id",
-        "pos",
-        "text",
-        _block_col(p).alias("block_pos"),
-        row["pos"].alias("row_pos"),
-        F.when(is_main, "main").when(is_side, "side").alias("zone"),
-        F.when(is_count, "count").when(is_name_a, "name_a").when(is_name_span, "name_span").alias("kind"),
-    ).filter(F.col("zone").isNotNull() & F.col("kind").isNotNull() & F.col("block_pos").isNotNull())
-
-    def first(kind):
-        return F.min_by(F.when(F.col("kind") == kind, F.col("text")), F.when(F.col("kind") == kind, F.col("pos")))
-
-    rows = t.groupBy("page_id", "block_pos", "zone", "row_pos").agg(
-        first("count").alias("count_text"),
-        first("name_a").alias("name_a"),
-        first("name_span").alias("name_span"),
-    )
-    rows = rows.withColumn("name", F.coalesce("name_a", "name_span")).filter(F.col("name").isNotNull())
-    qty = F.when(F.col("count_text").isNull(), F.lit(1)).otherwise(ustrip("count_text").try_cast("int"))
-    w = Window.partitionBy("page_id", "block_pos", "zone").orderBy("row_pos")
-    return rows.select(
-        "page_id",
-        "block_pos",
-        "zone",
-        card(F.row_number().over(w), qty, F.col("name")).alias("card"),
-    )
-
-
-def block_players(nodes: DataFrame) -> DataFrame:
-    """page_id, block_pos, player: first h4 text of the block up to ' ('."""
-    p = F.col("path")
-    t = S.texts(nodes).filter(S.parent_step(p)["tag"].eqNullSafe("h4")).select(
-        "page_id", "pos", "text", _block_col(p).alias("block_pos")
-    ).filter(F.col("block_pos").isNotNull())
-    first = t.groupBy("page_id", "block_pos").agg(F.min_by("text", "pos").alias("title"))
-    return first.select(
-        "page_id", "block_pos", F.substring_index(F.col("title"), " (", 1).alias("player")
-    )
-
-
-def first_paragraph_text(nodes: DataFrame, pred) -> DataFrame:
-    """page_id, text of the first element matching pred (its text nodes in
-    document order, joined by ''), for pages that have one."""
-    p = F.col("path")
-    i = S.first_index(p, pred)
-    t = S.texts(nodes).filter(i > 0).select(
-        "page_id", "pos", "text", S.step_at(p, i - 1)["pos"].alias("el_pos")
-    )
-    per_el = t.groupBy("page_id", "el_pos").agg(S.collect_text(F.col("pos"), F.col("text")).alias("t"))
-    return per_el.groupBy("page_id").agg(
-        F.min_by(S.joined_text(F.col("t"), ""), F.col("el_pos")).alias("text")
-    )
-
-
-def page_facts(nodes: DataFrame) -> DataFrame:
-    """page_id, title, posted text and posted date of each league page."""
-    p = F.col("path")
-    par = S.parent_step(p)
-    in_h1_span = par["tag"].eqNullSafe("span") & S.grandparent_step(p)["tag"].eqNullSafe("h1")
-    in_h1 = par["tag"].eqNullSafe("h1")
-    t = S.texts(nodes).filter(in_h1_span | in_h1).select(
-        "page_id", "pos", "text", F.when(in_h1_span, "h1span").otherwise("h1").alias("kind")
-    )
-    heads = t.groupBy("page_id").agg(
-        S.collect_text(F.col("pos"), F.when(F.col("kind") == "h1span", F.col("text"))).alias("h1span"),
-        S.collect_text(F.col("pos"), F.when(F.col("kind") == "h1", F.col("text"))).alias("h1"),
-    )
-    h1span = S.joined_text(F.filter("h1span", lambda x: x["text"].isNotNull()), " ")
-    h1 = S.joined_text(F.filter("h1", lambda x: x["text"].isNotNull()), " ")
-    titles = heads.select("page_id", F.when(h1span != "", h1span).otherwise(h1).alias("title"))
-    posted = first_paragraph_text(nodes, S.both(S.tag_is("p"), S.has_class("posted-in")))
-    return titles.join(posted.withColumnRenamed("text", "posted"), "page_id", "full").withColumn(
-        "posted_date", parse_long_date(F.col("posted"))
+    span_title = tree.joined(tree.texts(nodes, nodes, S.tag_is("span"), S.tag_is("h1")), " ")
+    found = tree.page_trees(pages.where(F.col("source") == SOURCE), "page_id", "url", "fetched_at", "crawl_id")
+    return found.select(
+        "page_id", "url", "fetched_at", "crawl_id",
+        F.when(span_title != "", span_title).otherwise(tree.joined(tree.texts(nodes, nodes, S.tag_is("h1")), " ")).alias("title"),
+        tree.first_filled(nodes, POSTED).alias("posted"),
+        F.transform(F.filter(nodes, is_block), block).alias("blocks"),
     )
 
 
-def league_blocks(nodes: DataFrame) -> DataFrame:
-    """One row per deck block: page_id, page_part, player, main, side."""
-    blocks = deck_blocks(nodes)
-    cards = block_cards(nodes)
-    packed = cards.groupBy("page_id", "block_pos").agg(
-        F.array_sort(F.collect_list(F.when(F.col("zone") == "main", F.col("card")))).alias("main"),
-        F.array_sort(F.collect_list(F.when(F.col("zone") == "side", F.col("card")))).alias("side"),
-    )
-    players = block_players(nodes)
-    out = blocks.join(packed, ["page_id", "block_pos"], "left").join(players, ["page_id", "block_pos"], "left")
-    return out.select(
-        "page_id",
-        "block_pos",
-        "page_part",
-        F.coalesce("player", F.lit("")).alias("player"),
-        F.coalesce("main", empty_cards()).alias("main"),
-        F.coalesce("side", empty_cards()).alias("side"),
-    )
+def league_blocks(pages: DataFrame) -> DataFrame:
+    """One row per deck block of ``league_pages``: the page's columns but the blocks,
+    ``page_part`` (from 0), ``player``, ``main`` and ``side``."""
+    kept = [c for c in pages.columns if c != "blocks"]
+    blocks = pages.select(*kept, F.posexplode("blocks").alias("page_part", "b"))
+    return blocks.select(*kept, "page_part", "b.player", zone_cards(F.col("b.entries"), "main").alias("main"), zone_cards(F.col("b.entries"), "side").alias("side"))
 
 
 def league_deck_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Deck blocks of every league page with their ordered card rows."""
-    nodes = league_nodes(T.read_pages(spark, base, SOURCE))
-    return league_blocks(nodes).select("page_id", "page_part", "player", "main", "side")
-
-
-def _page_meta(pages: DataFrame) -> DataFrame:
-    return (
-        pages.filter((F.col("source") == SOURCE) & F.col("html").isNotNull())
-        .select("page_id", "url", "fetched_at", "crawl_id")
-        .dropDuplicates(["page_id"])
-    )
+    blocks = league_blocks(league_pages(T.read_pages(spark, base)))
+    return blocks.select("page_id", "page_part", "player", "main", "side").dropDuplicates(["page_id", "page_part"])
 
 
 def league_parts(pages: DataFrame):
     """(deck candidates, tournament candidates, per-page block counts)."""
-    nodes = league_nodes(pages)
-    facts = page_facts(nodes)
-    blocks = league_blocks(nodes)
-    meta = _page_meta(pages)
-    fmt = league_format(F.col("title"))
-    pages_f = meta.join(facts, "page_id", "left").select(
-        "page_id",
-        "url",
-        "fetched_at",
-        "crawl_id",
-        F.coalesce("title", F.lit("")).alias("title"),
-        "posted_date",
-        fmt.alias("fmt"),
+    # Written once, as both stores come from it; page bodies stay behind.
+    found = materialize(league_pages(pages))
+    pages_f = found.select(
+        "page_id", "url", "fetched_at", "crawl_id", "title", parse_long_date(F.col("posted")).alias("posted_date"),
+        league_format(F.col("title")).alias("fmt"), "blocks",
     )
     tname = F.format_string(
         TOURNAMENT_NAME, ustrip(F.col("title")), F.date_format("posted_date", "yyyy-MM-dd"), F.col("fmt")
     )
     pages_f = pages_f.withColumn("tname", F.when(F.col("posted_date").isNotNull(), tname))
-    decks = blocks.join(pages_f, "page_id").select(
+    decks = league_blocks(pages_f).select(
         F.lit(SOURCE).alias("source"),
         "page_id",
         "fetched_at",
@@ -229,10 +118,7 @@ def league_parts(pages: DataFrame):
         F.when(F.col("fmt") == "Commander", F.col("side")).alias("commandzone"),
         F.when(F.col("posted_date").isNull(), F.lit("no_date")).alias("reason"),
     )
-    counts = blocks.groupBy("page_id").agg(F.count("*").cast("int").alias("n_blocks"))
-    with_counts = pages_f.join(counts, "page_id", "left").withColumn(
-        "n_blocks", F.coalesce("n_blocks", F.lit(0))
-    )
+    with_counts = pages_f.withColumn("n_blocks", F.size("blocks")).drop("blocks").dropDuplicates(["page_id"])
     tours = with_counts.filter(F.col("n_blocks") > 0).select(
         F.lit(SOURCE).alias("source"),
         "page_id",

@@ -7,13 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsmith.config import materialize
 from cardsmith.functions.dates import parse_long_date, utc_date
 from cardsmith.functions.formats import calendar_format, index_format, league_format
 from cardsmith.functions.keys import deck_key
 from cardsmith.functions.text import plain_dashes, strip_tags, ustrip
 from cardsmith.functions.urls import query_param
-from cardsmith.operators import select as S
+from cardsmith.operators import tree
 from cardsmith.operators.asof import latest_before
 from cardsmith.operators.shred import shred
 from cardsmith.plans import coverage, league
@@ -182,25 +181,17 @@ def posted_date_parse(spark: SparkSession, base: str,
         & (F.regexp_replace("url", r"(?s)#.*$", "") != F.lit(site + coverage.INDEX_PATH))
     )
     # Only pages naming the class can have such a paragraph; others get NULL.
-    with_p = p.filter(F.col("html").contains("posted-in"))
-    nodes = materialize(shred(with_p, keep_tags={"#text"}).repartition("page_id"))
-    posted = league.first_paragraph_text(nodes, S.both(S.tag_is("p"), S.has_class("posted-in")))
-    ids = p.select("page_id").distinct()
-    return ids.join(posted, "page_id", "left").select(
-        "page_id", F.col("text").alias("posted"), parse_long_date(F.col("text")).alias("posted_date")
-    )
+    named = F.col("html").contains("posted-in")
+    found = tree.page_trees(p.where(named), "page_id").select("page_id", tree.first_filled(F.col("nodes"), league.POSTED).alias("posted"))
+    found = found.unionByName(p.where(~named).select("page_id", F.lit(None).cast("string").alias("posted")))
+    return found.dropDuplicates(["page_id"]).select("page_id", "posted", parse_long_date(F.col("posted")).alias("posted_date"))
 
 
 def record_key(spark: SparkSession, base: str) -> DataFrame:
     """Record key of every deck position (league blocks) and of every other
     fetched url."""
     pages = T.read_pages(spark, base)
-    nodes = league.league_nodes(pages)
-    blocks = league.deck_blocks(nodes)
-    meta = pages.filter((F.col("source") == "league") & F.col("html").isNotNull()).select("page_id", "url").dropDuplicates(
-        ["page_id"]
-    )
-    parts = blocks.join(meta, "page_id").select("url", "page_part").distinct()
+    parts = league.league_pages(pages).select("url", F.posexplode("blocks").alias("page_part", "_")).select("url", "page_part").distinct()
     with_parts = parts.select("url").distinct()
     others = pages.select("url").distinct().join(with_parts, "url", "left_anti").select(
         "url", F.lit(None).cast("int").alias("page_part")
@@ -213,8 +204,7 @@ def format_classify(spark: SparkSession, base: str) -> DataFrame:
     """Game format of league titles, coverage index line tails and calendar
     format cells, each by its own keyword list."""
     pages = T.read_pages(spark, base)
-    facts = league.page_facts(league.league_nodes(pages))
-    lg = facts.select(F.lit("league").alias("kind"), F.coalesce("title", F.lit("")).alias("text"))
+    lg = league.league_pages(pages).select(F.lit("league").alias("kind"), F.col("title").alias("text"))
     idx = coverage.index_lines(pages).select(
         F.lit("index").alias("kind"), coverage.event_parts(F.col("text"))["fmt_text"].alias("text")
     ).filter(F.col("text") != "")

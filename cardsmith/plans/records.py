@@ -72,27 +72,30 @@ def tournament_candidates(df: DataFrame) -> DataFrame:
     return out.withColumn("key", tournament_key("name"))
 
 
+def deck_faults() -> Column:
+    """Everything that keeps a deck candidate out of the store: the layout's reason,
+    and each field it lacks."""
+    lacks = (F.when(F.col(c).isNull(), F.lit(f"no_{c}")) for c in ("mainboard", "name", "author"))
+    return F.array_compact(F.array(F.col("reason"), *lacks))
+
+
 def deck_status(cands: DataFrame) -> DataFrame:
-    """Add status 'stored' / 'rejected' and the final reason."""
-    passes = (
-        F.col("reason").isNull()
-        & F.col("mainboard").isNotNull()
-        & F.col("name").isNotNull()
-        & F.col("author").isNotNull()
-    )
-    return cands.withColumn("status", F.when(passes, "stored").otherwise("rejected")).withColumn(
+    """Add status 'stored' / 'rejected', all ``faults`` and the final reason, which is
+    the first of them."""
+    passes = F.size("faults") == 0
+    return cands.withColumn("faults", deck_faults()).withColumn("status", F.when(passes, "stored").otherwise("rejected")).withColumn(
         "reason", F.when(passes, F.lit(None).cast("string")).otherwise(F.coalesce("reason", F.lit("missing_fields")))
     )
 
 
 def deck_gate(cands: DataFrame) -> DataFrame:
     """Candidates that pass the deck gate."""
-    return deck_status(cands).filter(F.col("status") == "stored").drop("status", "reason")
+    return deck_status(cands).filter(F.col("status") == "stored").drop("status", "reason", "faults")
 
 
 def rejected(with_status: DataFrame) -> DataFrame:
     """Rows of the rejects table, from candidates with their status."""
-    return with_status.filter(F.col("status") == "rejected").select("source", "page_id", "page_part", "url", "reason")
+    return with_status.filter(F.col("status") == "rejected").select("source", "page_id", "page_part", "url", "reason", "faults")
 
 
 def deck_rejects(cands: DataFrame) -> DataFrame:

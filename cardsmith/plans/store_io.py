@@ -18,5 +18,5 @@ def write_side_outputs(decks: DataFrame, tours: DataFrame, out: str) -> DataFram
     decks = materialize(decks)
     tstore = R.latest_per_key(R.tournament_gate(tours), "key", R.tournament_order())
     tstore.write.mode("overwrite").parquet(f"{out}/tournaments")
-    R.deck_rejects(decks).write.mode("overwrite").parquet(f"{out}/rejects")
+    R.deck_rejects(decks).distinct().write.mode("overwrite").parquet(f"{out}/rejects")
     return decks

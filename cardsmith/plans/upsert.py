@@ -188,7 +188,7 @@ def run_whole_table(spark: SparkSession, base: str, batch_id: int = 0, recovered
 def decks_of(candidates: DataFrame) -> DataFrame:
     """The deck store from candidates with their status: stored ones, the
     greatest (fetched_at, page_id, page_part) per key, earlier batch on ties."""
-    stored = candidates.filter(F.col("status") == "stored").drop("status", "reason")
+    stored = candidates.filter(F.col("status") == "stored").drop("status", "reason", "faults")
     return R.latest_per_key(stored, "key", R.deck_order() + [-F.col("batch_id")])
 
 

@@ -29,12 +29,9 @@ VAULT_SITE = "https://vault.example"
 COMMANDER = "Commander"
 LEGAL_PREFIX = "Legal in "
 
-# The deck object: text after the first 'deck_json', white space, '=', white space.
-DECK_JSON_START = r"(?s)deck_json\s*=\s*(\{.*)$"
-DECK_SCHEMA = (
-    "name string, sections array<struct<name string, "
-    "cards array<struct<amount int, name string>>>>"
-)
+# An amount may be a number or a text, so it keeps the type that the script gives it.
+CARDS = "array<struct<amount:variant,name:string>>"
+DECK_SCHEMA = f"name string, sections array<struct<name:string,cards:{CARDS}>>"
 LEGALITY_DIV = r"""(?is)<div[^>]*\bid="deck_overview_legality"[^>]*>(.*?)</div>"""
 SUBTITLE_LINK = r"""(?is)<div[^>]*\bid="deck_folder_subtitle"[^>]*>.*?<a\b[^>]*>(.*?)</a>"""
 
@@ -79,14 +76,19 @@ def owner_name(html: Column) -> Column:
     return ustrip(F.regexp_replace(ustrip(link), "'s Decks", ""))
 
 
+def amount_text(card_entry: Column) -> Column:
+    """What a card's amount says, as text; null when it is missing or null."""
+    return F.try_variant_get(card_entry["amount"], "$", "string")
+
+
 def route_sections(sections: Column) -> Column:
     """struct(main, command): cards of the 'Commander' section to the command
     zone, all other sections to the main list, each numbered 1..n."""
 
     def cards_of(cond):
         chosen = F.filter(sections, cond)
-        flat = F.flatten(F.transform(chosen, lambda s: F.coalesce(s["cards"], F.array().cast("array<struct<amount:int,name:string>>"))))
-        return F.transform(flat, lambda c, i: card(i + 1, c["amount"], c["name"]))
+        flat = F.flatten(F.transform(chosen, lambda s: F.coalesce(s["cards"], F.array().cast(CARDS))))
+        return F.transform(flat, lambda c, i: card(i + 1, ustrip(amount_text(c)).try_cast("int"), c["name"]))
 
     return F.struct(
         cards_of(lambda s: F.coalesce(s["name"] != COMMANDER, F.lit(True))).alias("main"),

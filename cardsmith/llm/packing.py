@@ -35,6 +35,9 @@ GROUP = 50_000
 KEPT_WORDS = 1_000_000
 # Signs that can follow a word; the tokenizer always parts them from its letters.
 SIGNS = ",.;:!?*#$%&()|-/"
+# The last Latin letter that counts for that. Of those before it, one ends in a mark
+# when it is lower-cased, and marks go with signs.
+LAST_LATIN, MARKED = "\u024f", "\u0130"
 
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
@@ -58,7 +61,7 @@ class _WordIds(dict):
         for w in new:
             if "<|" not in w:
                 bare = w.rstrip(SIGNS)
-                if not bare or not bare[-1].isalpha():
+                if not bare or not bare[-1].isalpha() or bare[-1] > LAST_LATIN or bare[-1] == MARKED:
                     bare = w
                 plain = bare.lower() if bare.isascii() else bare
                 if plain != w:

@@ -104,3 +104,21 @@ def test_store_pages_without_a_deck(make_pages):
         ("store", "s/decks/4", '<span class="titletext">That deck could not be found</span>'), ("store", "s/decks/", deck),
     )
     assert {(r.page_id, r.reason) for r in store.deck_page_faults(pages).collect()} == {(1, None), (2, "no_deck"), (3, "short_format")}
+
+
+def test_store_reading_caps(make_pages):
+    """Capped reading ends at the third item without a card and after the last item,
+    list and column that the site's own reader takes."""
+    item = lambda i: f"<li>1 <a>Card {i}</a></li>"
+    miss = "<li>gone</li>"
+    missed = "<ul>" + item(1) + miss + miss + item(2) + miss + item(3) + "</ul>"
+    long_list = "<ul>" + "".join(map(item, range(101, 101 + store.MAX_ITEMS + 2))) + "</ul>"
+    lists = "".join(f"<ul>{item(1000 + i)}</ul>" for i in range(store.MAX_LISTS + 1))
+    page = f'<div class="cards_col1">{missed}{long_list}</div><div class="cards_col2">{lists}</div><div class="deck_sideboard">{missed}</div>'
+    nodes = store.store_nodes(make_pages(("store", "s/decks/1", page)))
+    named = lambda cards: [int(c.name.split()[1]) for c in cards]
+    capped, full = (store.deck_cards(nodes, capped=c).first() for c in (True, False))
+    assert named(capped.mainboard) == [1, 2, *range(101, 101 + store.MAX_ITEMS), *range(1000, 1000 + store.MAX_LISTS)]
+    assert named(capped.sideboard) == [1, 2]
+    assert named(full.mainboard) == [1, 2, 3, *range(101, 103 + store.MAX_ITEMS), *range(1000, 1001 + store.MAX_LISTS)]
+    assert named(full.sideboard) == [1, 2, 3]

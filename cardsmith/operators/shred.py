@@ -137,6 +137,10 @@ class _TreeBuilder(HTMLParser):
         )
         return pos
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed."""
+        return j
+
     # -- tokenizer callbacks
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:

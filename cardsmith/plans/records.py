@@ -102,10 +102,12 @@ def deck_rejects(cands: DataFrame) -> DataFrame:
     return rejected(deck_status(cands))
 
 
+def passes_tournament_gate() -> Column:
+    return F.col("reason").isNull() & F.col("name").isNotNull() & F.col("start_date").isNotNull()
+
+
 def tournament_gate(cands: DataFrame) -> DataFrame:
-    kept = cands.filter(
-        F.col("reason").isNull() & F.col("name").isNotNull() & F.col("start_date").isNotNull()
-    )
+    kept = cands.filter(passes_tournament_gate())
     return kept.withColumn("end_date", F.coalesce("end_date", "start_date"))
 
 

@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsmith.config import run_folder
@@ -39,6 +39,8 @@ from cardsmith.plans.calendar import calendar_candidates
 from cardsmith.plans.pages import resolve_redirects
 from cardsmith.sources import tables as T
 
+# Where counted records come from.
+COUNTED_SOURCES = (*T.PAGE_SOURCES, "calendar")
 LOGS = ("deck_log", "tournament_log", "anchor_log", "store_ids", "txt_log", "page_tour_log")
 
 
@@ -92,7 +94,7 @@ class StoreView:
     decks: DataFrame  # deck store: one row per key
     tournaments: DataFrame  # tournament store: one row per name key
     deck_candidates: DataFrame  # every deck candidate with status and reason
-    tournament_candidates: DataFrame  # every tournament candidate with status
+    tournament_candidates: DataFrame  # every tournament candidate, urls resolved
     mark: DataFrame  # one row: source, old_mark, new_mark, n_sentinel
 
 
@@ -157,13 +159,7 @@ def read_view(spark: SparkSession, store_dir: str, progress: DataFrame, redirect
     urls = t_all.select("url").filter(F.col("url").isNotNull()).distinct()
     resolved = resolve_redirects(urls, redirects)
     t_all = t_all.join(resolved, "url", "left").withColumn("url", F.coalesce("resolved", "url")).drop("resolved")
-    t_status = t_all.withColumn(
-        "_kept", F.col("reason").isNull() & F.col("name").isNotNull() & F.col("start_date").isNotNull()
-    )
-    kept = R.tournament_gate(t_all)
-    t_order = R.tournament_order() + [-F.col("batch_id")]
-    t_store_view = R.latest_per_key(kept, "key", t_order)
-    return StoreView(deck_store, t_store_view, status, t_status, mark)
+    return StoreView(deck_store, tournaments_of(t_all), status, t_all, mark)
 
 
 DECK_STORE_COLUMNS = [
@@ -192,45 +188,53 @@ def decks_of(candidates: DataFrame) -> DataFrame:
     return R.latest_per_key(stored, "key", R.deck_order() + [-F.col("batch_id")])
 
 
+def tournaments_of(candidates: DataFrame) -> DataFrame:
+    """The tournament store from candidates: those with a name and a date, the latest
+    per name key."""
+    return R.latest_per_key(R.tournament_gate(candidates), "key", R.tournament_order() + [-F.col("batch_id")])
+
+
+def _counted(candidates: DataFrame, stored: Column, seen: Observation) -> DataFrame:
+    """The candidates; whatever is done with them counts them and the stored ones per
+    source in ``seen``."""
+    return candidates.observe(seen, *(
+        F.count_if((F.col("source") == source) & kind).alias(f"{source}/{outcome}")
+        for source in COUNTED_SOURCES for outcome, kind in (("candidate", F.lit(True)), ("stored", F.coalesce(stored, F.lit(False))))
+    ))
+
+
 def publish(view: StoreView, store_dir: str) -> None:
     """Write the current store tables next to the logs (a new version per call).
 
-    The deck candidates with their outcome are written first; the deck store,
-    the rejects table and the counters are then read from that table instead
-    of each deriving the candidates from the logs again."""
+    The candidates are written first, and the stores and rejects are read from
+    these tables instead of each deriving the candidates from the logs again.
+    Records are counted as they are written, in the last stage of that write:
+    earlier stages may run twice when an executor is lost, and would count twice."""
     spark = view.decks.sparkSession
-    view.deck_candidates.write.mode("overwrite").parquet(f"{store_dir}/deck_candidates")
-    cands = spark.read.parquet(f"{store_dir}/deck_candidates")
-    decks_of(cands).write.mode("overwrite").parquet(f"{store_dir}/decks")
-    view.tournaments.write.mode("overwrite").parquet(f"{store_dir}/tournaments")
-    R.rejected(cands).write.mode("overwrite").parquet(f"{store_dir}/rejects")
+    seen = {"deck": Observation(), "tournament": Observation()}
+
+    def written(name: str, candidates: DataFrame) -> DataFrame:
+        candidates.write.mode("overwrite").parquet(f"{store_dir}/{name}")
+        return spark.read.parquet(f"{store_dir}/{name}")
+
+    decks = written("deck_candidates", _counted(view.deck_candidates, F.col("status") == "stored", seen["deck"]))
+    tours = written("tournament_candidates", _counted(view.tournament_candidates, R.passes_tournament_gate(), seen["tournament"]))
+    decks_of(decks).write.mode("overwrite").parquet(f"{store_dir}/decks")
+    tournaments_of(tours).write.mode("overwrite").parquet(f"{store_dir}/tournaments")
+    R.rejected(decks).write.mode("overwrite").parquet(f"{store_dir}/rejects")
     store.write_mark(view.mark, f"{store_dir}/progress")
-    written = StoreView(view.decks, view.tournaments, cands, view.tournament_candidates, view.mark)
-    record_count_rows(written).write.mode("overwrite").parquet(f"{store_dir}/counts")
-
-
-def record_count_rows(view: StoreView) -> DataFrame:
-    """Records per layout, type and outcome (candidate / stored / rejected)."""
-    d = view.deck_candidates.select(
-        "source", F.lit("deck").alias("record_type"), F.col("status") == "stored"
-    ).toDF("source", "record_type", "ok")
-    t = view.tournament_candidates.select(
-        "source", F.lit("tournament").alias("record_type"), F.coalesce(F.col("_kept"), F.lit(False))
-    ).toDF("source", "record_type", "ok")
-    u = d.unionByName(t)
-    agg = u.groupBy("source", "record_type").agg(
-        F.count("*").alias("candidate"),
-        F.count(F.when(F.col("ok"), 1)).alias("stored"),
-        F.count(F.when(~F.col("ok"), 1)).alias("rejected"),
-    )
-    return agg.select(
-        "source", "record_type",
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(o).alias("outcome"), F.col(o).cast("long").alias("n")) for o in ("candidate", "stored", "rejected")]
-            )
-        ).alias("x"),
-    ).select("source", "record_type", "x.outcome", "x.n")
+    rows = [row for kind, counts in seen.items() for row in record_count_rows(kind, counts.get)]
+    spark.createDataFrame(rows, "source string, record_type string, outcome string, n long").write.mode("overwrite").parquet(f"{store_dir}/counts")
+
+
+def record_count_rows(kind: str, counts: dict[str, int]) -> list[tuple[str, str, str, int]]:
+    """Source, record type, outcome and number for each source that had candidates."""
+    rows = []
+    for source in COUNTED_SOURCES:
+        every, stored = counts[f"{source}/candidate"], counts[f"{source}/stored"]
+        if every:
+            rows += [(source, kind, outcome, n) for outcome, n in (("candidate", every), ("stored", stored), ("rejected", every - stored))]
+    return rows
 
 
 def merge_later_pages(spark: SparkSession, store_dir: str, batch_id: int, pages: DataFrame, crawls: DataFrame,

@@ -2,11 +2,12 @@
 
 A word is the mean of the embeddings of its character n-grams, a window of
 words is the mean of its words, and a linear softmax over two classes reads the
-window. A text's odds are the sum of its windows' odds, so one abusive passage
-counts as much in a long text as in a short one. What windows of clean texts add on
-average is taken off again, or long texts would be toxic by their length. Embeddings and softmax are
-trained together in numpy. Misspelt or inflected forms share n-grams with the
-forms seen in training, so they share their vectors.
+window. A text's odds are the sum of its windows' odds, so one abusive passage is
+enough in texts of usual length. Of longer texts, each window counts for less in
+proportion: some of their many windows look abusive by chance, and would make them
+toxic by their length. Embeddings and softmax are trained together in numpy.
+Misspelt or inflected forms share n-grams with the forms seen in training, so they
+share their vectors.
 
 Training takes at most ``PER_CLASS`` labelled texts of each class (those with
 the smallest hash of their id). Everything after the embedding sum is linear, so
@@ -32,7 +33,7 @@ THRESHOLD = 0.7
 
 BUCKETS = 1 << 17
 DIM = 4
-WINDOW = 8
+WINDOW = 4
 GRAMS = (3, 4, 5)
 # N-grams of fewer labelled texts are not learned.
 LEAST_TEXTS = 4
@@ -118,6 +119,7 @@ class _Batch:
         self.use_window = np.repeat(np.arange(len(windows), dtype=np.int32), np.diff(np.append(windows, len(uses))))
         self.window_text = np.array(window_text)
         self.text_at = np.flatnonzero(np.diff(self.window_text, prepend=-1))
+        self.text_n = np.diff(np.append(self.text_at, len(windows)))
         self.labels = labels
 
 
@@ -127,9 +129,9 @@ def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None:
-    """The model: a weight for each n-gram bucket, then what a window
-    of a clean text adds on average, then the bias. None unless
-    both classes have a text with words."""
+    """The model: a weight for each n-gram bucket, then the number of windows of a
+    text of usual length (the median), then the bias. None unless both classes have
+    a text with words."""
     rows = [(w, int(y)) for t, y in zip(texts, labels) if y is not None and (w := words_of(t))]
     if len({y for _, y in rows}) < 2:
         return None
@@ -145,9 +147,9 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None
     table = np.zeros((BUCKETS, DIM), np.float32)
     softmax = rng.normal(0, 0.5, (DIM, 2)).astype(np.float32)
     bias = np.array([2.0, -2.0], np.float32)
+    usual = np.median(np.concatenate([b.text_n for b in batches]))
     seen = None
     for _ in range(max(EPOCHS, -(-UPDATES // len(batches)))):
-        usual = []
         for b in batches:
             words = _sums(b.word, table[b.rows][b.gram] * b.share[:, None], b.n_words)
             windows = np.add.reduceat(words[b.uses], b.window_at) / b.window_n[:, None]
@@ -155,10 +157,9 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None
             odds = logits[:, 1] - logits[:, 0]
             most = np.maximum.reduceat(odds, b.text_at)
             text = np.searchsorted(b.text_at, np.arange(len(odds)), side="right") - 1
-            usual.append(np.exp(np.minimum(odds, 0))[b.labels[text] == 0])
             share = np.exp(odds - most[text])
             total = np.add.reduceat(share, b.text_at)
-            score = 1 / (1 + np.exp(-np.clip(most + np.log(total), -30, 30)))
+            score = 1 / (1 + np.exp(-np.clip(most + np.log(total / np.maximum(b.text_n / usual, 1)), -30, 30)))
             weight = np.where(b.labels == 1, 0.5 / toxic, 0.5 / (1 - toxic)) / len(score)
             up = ((score - b.labels) * weight)[text] * share / total[text]
             d_logits = np.stack([-up, up], 1).astype(np.float32)
@@ -171,7 +172,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray | None
             table[b.rows] -= RATE * d_rows / np.sqrt(seen[b.rows])
             softmax -= 0.02 * np.clip(windows.T @ d_logits, -1, 1)
             bias -= 0.3 * d_logits.sum(0)
-    return np.append(table @ (softmax[:, 1] - softmax[:, 0]), [np.concatenate(usual).mean(), bias[1] - bias[0]]).astype(np.float32)
+    return np.append(table @ (softmax[:, 1] - softmax[:, 0]), [usual, bias[1] - bias[0]]).astype(np.float32)
 
 
 class _GramScores(dict):
@@ -212,9 +213,8 @@ def score_text(text: str | None, known: _WordScores) -> float:
     at = np.arange(0, len(words), WINDOW)
     odds = np.add.reduceat(scores, at) / np.diff(np.append(at, len(words))) + bias
     most = odds.max()
-    # The strongest window always counts in full.
-    more = np.exp(odds - most).sum() - (len(odds) - 1) * float(known.model[-2]) * np.exp(-most)
-    return float(1 / (1 + np.exp(-np.clip(most + np.log(max(1.0, more)), -30, 30))))
+    total = np.exp(odds - most).sum() / max(len(odds) / float(known.model[-2]), 1)
+    return float(1 / (1 + np.exp(-np.clip(most + np.log(total), -30, 30))))
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = PER_CLASS) -> np.ndarray | None:

@@ -129,13 +129,24 @@ def test_toxicity_in_long_words():
 def test_toxicity_of_long_clean_texts():
     """Thousands of unremarkable windows do not add up; one strong window still counts."""
     model = np.zeros(toxicity.BUCKETS + 2, np.float32)
-    model[-2:] = np.exp(-5), -5
+    model[-2:] = 10, -5  # usual number of windows, odds of each
     known = toxicity._WordScores(model)
     known["gromblat"] = 80.0  # made-up insult
     assert toxicity.score_text("word " * 40_000, known) < 0.1
     assert toxicity.score_text("word " * 40_000 + "gromblat", known) > toxicity.THRESHOLD
 
 
+def test_clean_texts_joined_to_a_very_long_one_stay_clean():
+    """Made-up insults are learned from short texts; 100,000 words without any are clean."""
+    rng = random.Random(11)
+    labels = [int(i % 4 == 0) for i in range(800)]
+    insults = lambda y: " gromblat vexhund skurzwik" * y
+    known = toxicity._WordScores(toxicity.fit([prose(rng, 60) + insults(y) for y in labels], labels))
+    long = prose(rng, 100_000)
+    assert toxicity.score_text(long, known) < toxicity.THRESHOLD
+    assert toxicity.score_text(long + insults(1) * 300, known) >= toxicity.THRESHOLD
+
+
 def test_toxicity_on_unseen_forms(spark, documents, odd):
     rng = random.Random(9)
     # Made-up insults; the tests use endings that training never saw.

@@ -99,6 +99,26 @@ PRINT_PAGE = """<html><body>A Modern Magic deck, 2nd Place
 <span>4<b>Kird Ape</b><strong>Sideboard</strong>2<b>Duress</b></span></body></html>"""
 
 
+def test_store_cards_up_to_the_limits_of_the_site(make_pages):
+    """Seven lists a column, 99 items a list, and none after the third without a name."""
+    item = lambda name: f"<li>1 <a>{name}</a></li>" if name else "<li>1</li>"
+    ul = lambda *names: f"<ul>{''.join(map(item, names))}</ul>"
+    gaps = ("a", None, None, "b", None, "c", "d")
+    long = [f"n{i}" for i in range(101)]
+    page = (
+        f'<div class="cards_col1">{ul(*gaps)}{ul("e")}{ul(*long)}{ul("f") * 3}{ul("seventh")}{ul("eighth")}</div>'
+        f'<div class="cards_col2">{ul("g")}</div><div class="deck_sideboard">{ul(*gaps)}</div>'
+    )
+    nodes = store.store_nodes(make_pages(("store", f"{store.STORE_SITE}/decks/1", page)))
+    names = lambda r, zone: [c["name"] for c in r[zone]]
+    (r,) = store.deck_cards(nodes, capped=True).collect()
+    assert names(r, "mainboard") == ["a", "b", "e", *long[:99], "f", "f", "f", "seventh", "g"]
+    assert names(r, "sideboard") == ["a", "b"]
+    (r,) = store.deck_cards(nodes).collect()
+    assert names(r, "mainboard") == ["a", "b", "c", "d", "e", *long, "f", "f", "f", "seventh", "eighth", "g"]
+    assert names(r, "sideboard") == ["a", "b", "c", "d"]
+
+
 def test_store_print_page(make_pages):
     pages = make_pages(("store", f"{store.STORE_SITE}/deckshow.php?DeckID=7&print=1", PRINT_PAGE))
     decks, tours = store.print_decks(pages)

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cardsmith.plans import upsert
+from cardsmith.plans import monitor, upsert
 from cardsmith.sources import tables as T
 from cardsmith.streaming import jobs
 
@@ -120,3 +120,12 @@ def test_a_changed_page_table_gives_a_new_store(spark, data_dir, tmp_path):
     assert T.table_version(spark, str(tmp_path), "fetched_pages") == first
     pages.write.mode("append").parquet(str(tmp_path / "fetched_pages.parquet"))
     assert T.table_version(spark, str(tmp_path), "fetched_pages") != first
+
+
+def test_gate_report_reads_the_published_candidates(spark, tmp_path, monkeypatch):
+    """The candidates are written once by the store's run; no log is read again."""
+    rows = [("league", 1, 0, "u1", "stored", None), ("vault", 2, 0, "u2", "rejected", "bad_json"), ("store", 3, None, "u3", "stored", None)]
+    made = spark.createDataFrame(rows, "source string, page_id long, page_part int, url string, status string, reason string")
+    made.write.parquet(f"{tmp_path}/deck_candidates")
+    monkeypatch.setattr(upsert, "deck_store_folder", lambda *_: str(tmp_path))
+    assert sorted(map(tuple, monitor.deck_gate_rejects(spark, "").collect())) == rows[:2]

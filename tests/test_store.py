@@ -4,6 +4,7 @@ between) gives the same store as one batch over the whole table."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -129,3 +130,15 @@ def test_gate_report_reads_the_published_candidates(spark, tmp_path, monkeypatch
     made.write.parquet(f"{tmp_path}/deck_candidates")
     monkeypatch.setattr(upsert, "deck_store_folder", lambda *_: str(tmp_path))
     assert sorted(map(tuple, monitor.deck_gate_rejects(spark, "").collect())) == rows[:2]
+
+
+def test_deck_history_reads_the_published_candidates(spark, tmp_path, monkeypatch):
+    cards = "array<struct<pos:int,qty:int,name:string>>"
+    rows = [("K", page, dt.datetime(2024, 6, page), "stored", name) for page, name in ((1, "Burn"), (2, "Burn"), (3, "Storm"))]
+    made = spark.createDataFrame(rows, "key string, page_id long, fetched_at timestamp, status string, name string")
+    for column in set(monitor.CONTENT) - {"name"}:
+        made = made.withColumn(column, F.lit(None).cast(cards if column in upsert.CARD_COLUMNS else "string"))
+    made.write.parquet(f"{tmp_path}/deck_candidates")
+    monkeypatch.setattr(upsert, "deck_store_folder", lambda *_: str(tmp_path))
+    found = monitor.deck_history(spark, "").select("version", "page_id", "is_current").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, False), (2, 3, True)]

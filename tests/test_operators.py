@@ -133,3 +133,13 @@ def test_rank_and_next_matches_brute_force(spark):
         seq = sorted([r for r in rows if r[1] == k], key=lambda r: (r[2], r[0]))
         for i, r in enumerate(seq):
             assert got[r[0]] == (i + 1, seq[i + 1][2] if i + 1 < len(seq) else None)
+
+
+def test_paths_are_looked_up_per_batch(spark):
+    """The parser notes only where a node's ancestors are, not a copy of each."""
+    html = '<div id="a"><p class="b">x<a href="c">y</a></p></div>'
+    assert [r[10] for r in shred_html(html, paths=True)] == [[], [0], [0, 1], [0, 1], [0, 1, 3]]
+    pages = spark.createDataFrame([(1, html), (2, None), (3, ""), (4, html)], "page_id long, html string").coalesce(1)
+    found = shred(pages, keep_tags={"a"}).select("page_id", "pos", "path").collect()
+    path = [(0, "div", "a", None, 1), (1, "p", None, "b", 1)]
+    assert [(r.page_id, r.pos, [tuple(s) for s in r.path]) for r in found] == [(1, 3, path), (4, 3, path)]

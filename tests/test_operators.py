@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsmith.operators import asof, ordered, reach
 from cardsmith.operators.links import ANCHOR_HREF, extract_links
-from cardsmith.operators.shred import shred, shred_html
+from cardsmith.operators.shred import _TreeBuilder, shred, shred_html
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -143,3 +143,23 @@ def test_paths_are_looked_up_per_batch(spark):
     found = shred(pages, keep_tags={"a"}).select("page_id", "pos", "path").collect()
     path = [(0, "div", "a", None, 1), (1, "p", None, "b", 1)]
     assert [(r.page_id, r.pos, [tuple(s) for s in r.path]) for r in found] == [(1, 3, path), (4, 3, path)]
+
+
+def test_plain_tags_are_read_without_the_tokenizer(monkeypatch):
+    html = '<div id="a"><p class="b">x &amp; y<br><a title=" class=" href="c">z</a></p></div>'
+    monkeypatch.setattr(_TreeBuilder, "feed", None)
+    assert [tuple(r[3:8]) for r in shred_html(html)] == [
+        ("div", "a", None, None, None), ("p", None, "b", None, None), ("#text", None, None, None, "x & y"),
+        ("br", None, None, None, None), ("a", None, None, "c", None), ("#text", None, None, None, "z"),
+    ]
+
+
+def test_other_markup_is_read_as_the_tokenizer_reads_it():
+    # Markup broken on purpose for this test.
+    odd = ["<!doctype html>", "<!-- a > b -->", "<SCRIPT>if (a<b) '</p>'</SCRIPT>", '<a href="?a=1&amp;b">', "<br/>", "1 < 2", "<p", "</ b>", '<i title="<b>">', "<![CDATA[x]]>", "&lt", "<style>p > a</style>", "<title>a<b</title>", "<li class=x>"]
+    rnd = random.Random(5)
+    for _ in range(500):
+        html = "".join(rnd.choice([*odd, "<p>", "</p>", "text", '<div class="c">']) for _ in range(8))
+        whole = _TreeBuilder(False)
+        whole.feed(html)
+        assert shred_html(html) == whole.finish(), html

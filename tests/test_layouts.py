@@ -245,3 +245,14 @@ def test_deck_gate_and_last_write(spark):
     assert got == {"u1": "n2", "u3": "n"}  # empty mainboard is set; NULL name is not
     rej = {r["url"]: r["reason"] for r in R.deck_rejects(cands).collect()}
     assert rej == {"u2": "missing_fields", "u4": "no_date"}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_event_lines_are_searched_once(make_pages):
+    page = ("coverage", "https://www.coverage.example/en/events/coverage", '<p><b>Pro Tour</b><br><a href="/x">X</a> (May 4-6, 2018) Modern</p>')
+    events = coverage.index_events(make_pages(page))
+    assert _plan(events).count("substring_index(text") == 1
+    assert [(r.href, r.raw_name, r.fmt_text, str(r.start_date), str(r.end_date)) for r in events.collect()] == [("/x", "X", "Modern", "2018-05-04", "2018-05-06")]

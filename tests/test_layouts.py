@@ -256,3 +256,10 @@ def test_event_lines_are_searched_once(make_pages):
     events = coverage.index_events(make_pages(page))
     assert _plan(events).count("substring_index(text") == 1
     assert [(r.href, r.raw_name, r.fmt_text, str(r.start_date), str(r.end_date)) for r in events.collect()] == [("/x", "X", "Modern", "2018-05-04", "2018-05-06")]
+
+
+def test_store_pages_are_read_once_for_both_stores(make_pages):
+    page = ("store", "https://decks.store.example/decks/5", '<header class="deck_title"><a>D</a></header><div class="deck_format">Modern</div>')
+    decks, tours = store.store_decks(make_pages(page))
+    assert "Join" not in _plan(decks) + _plan(tours)
+    assert [r.name for r in decks.collect()] == ["D"] and tours.count() == 1

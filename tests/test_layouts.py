@@ -263,3 +263,10 @@ def test_store_pages_are_read_once_for_both_stores(make_pages):
     decks, tours = store.store_decks(make_pages(page))
     assert "Join" not in _plan(decks) + _plan(tours)
     assert [r.name for r in decks.collect()] == ["D"] and tours.count() == 1
+
+
+def test_breadcrumbs_are_searched_once(make_pages):
+    page = ("coverage", "https://www.coverage.example/a", '<div id="breadcrumb"><span><a href="/e">E</a></span></div><div class="deck-group"></div>')
+    groups = coverage.group_pages(make_pages(page))
+    assert _plan(groups).count("breadcrumb") == 1
+    assert [(r.t_name, r.t_url) for r in groups.collect()] == [("E", "https://www.coverage.example/e")]

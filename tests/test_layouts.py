@@ -258,15 +258,22 @@ def test_event_lines_are_searched_once(make_pages):
     assert [(r.href, r.raw_name, r.fmt_text, str(r.start_date), str(r.end_date)) for r in events.collect()] == [("/x", "X", "Modern", "2018-05-04", "2018-05-06")]
 
 
-def test_store_pages_are_read_once_for_both_stores(make_pages):
-    page = ("store", "https://decks.store.example/decks/5", '<header class="deck_title"><a>D</a></header><div class="deck_format">Modern</div>')
-    decks, tours = store.store_decks(make_pages(page))
-    assert "Join" not in _plan(decks) + _plan(tours)
-    assert [r.name for r in decks.collect()] == ["D"] and tours.count() == 1
-
-
 def test_breadcrumbs_are_searched_once(make_pages):
     page = ("coverage", "https://www.coverage.example/a", '<div id="breadcrumb"><span><a href="/e">E</a></span></div><div class="deck-group"></div>')
     groups = coverage.group_pages(make_pages(page))
     assert _plan(groups).count("breadcrumb") == 1
     assert [(r.t_name, r.t_url) for r in groups.collect()] == [("E", "https://www.coverage.example/e")]
+
+
+def test_decklist_lines_are_split_once(spark, make_pages):
+    page = ("coverage", "https://www.coverage.example/deck-list-1.txt?n=A", "4 Elk\n\n2 Owl")
+    lists = coverage.txt_rows(make_pages(page), spark.createDataFrame([], "crawl_id string, args string"))
+    assert _plan(lists).count("regexp_replace(html") == 1
+    assert [(r.mainboard[0].name, r.sideboard[0].name) for r in lists.collect()] == [("Elk", "Owl")]
+
+
+def test_store_pages_are_read_once_for_both_stores(make_pages):
+    page = ("store", "https://decks.store.example/decks/5", '<header class="deck_title"><a>D</a></header><div class="deck_format">Modern</div>')
+    decks, tours = store.store_decks(make_pages(page))
+    assert "Join" not in _plan(decks) + _plan(tours)
+    assert [r.name for r in decks.collect()] == ["D"] and tours.count() == 1

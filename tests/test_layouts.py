@@ -99,6 +99,24 @@ PRINT_PAGE = """<html><body>A Modern Magic deck, 2nd Place
 <span>4<b>Kird Ape</b><strong>Sideboard</strong>2<b>Duress</b></span></body></html>"""
 
 
+def test_only_decks_of_store_pages_are_written(make_pages, monkeypatch):
+    """A page is read where it is scanned; its elements are neither written nor moved."""
+    written = []
+    monkeypatch.setattr(store, "materialize", lambda df: written.append(set(df.columns)) or df)
+    store.store_decks(make_pages(("store", f"{store.STORE_SITE}/decks/1", STORE_PAGE)))
+    assert len(written) == 1 and not written[0] & {"nodes", "path", "html"}
+
+
+def test_store_items_of_one_number_are_one_item(make_pages):
+    """What two columns of the same kind say of an item is put together, the first one's word first."""
+    page = (
+        '<div class="cards_col1"><ul><li>4</li><li><a>b</a></li></ul></div>'
+        '<div class="cards_col1"><ul><li>2 <a>a</a></li><li>3 <a>c</a></li><li>1 <a>d</a></li></ul></div>'
+    )
+    (r,) = store.deck_cards(store.store_nodes(make_pages(("store", f"{store.STORE_SITE}/decks/1", page)))).collect()
+    assert cards(r["mainboard"]) == [(4, "a"), (3, "b"), (1, "d")]
+
+
 def test_store_cards_up_to_the_limits_of_the_site(make_pages):
     """Seven lists a column, 99 items a list, and none after the third without a name."""
     item = lambda name: f"<li>1 <a>{name}</a></li>" if name else "<li>1</li>"

@@ -6,11 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+import tracemalloc
 from collections import deque
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cardsmith.operators import asof, ordered, reach
+from cardsmith.operators import asof, ordered, reach, tree
 from cardsmith.operators.links import ANCHOR_HREF, extract_links
 from cardsmith.operators.shred import _TreeBuilder, shred, shred_html
 
@@ -163,3 +165,15 @@ def test_other_markup_is_read_as_the_tokenizer_reads_it():
         whole = _TreeBuilder(False)
         whole.feed(html)
         assert shred_html(html) == whole.finish(), html
+
+
+def test_parsed_pages_take_little_memory():
+    """However many pages a batch has, a task holds the nodes of a few of them."""
+    page = "".join(f'<p class="c">text {i}</p>' for i in range(1000))
+    batch = pa.record_batch({"page_id": list(range(50)), "html": [page] * 50})
+    tracemalloc.start()
+    nodes = sum(len(part.column("nodes").flatten()) for part in tree._trees([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert nodes == 100_000
+    assert peak < 12 << 20

@@ -70,6 +70,17 @@ def test_bad_counts(make_pages, crawls):
     assert got == {"l2": ("league", 0, 7, 5), "v2": ("vault", 0, 6, 5), "x/deck-list-1.txt?n=a": ("coverage", None, 3, 1), "s/decks/7": ("store", None, 3, 1)}
 
 
+def test_trend_parses_each_page_once(spark, make_pages, crawls, tmp_path, monkeypatch):
+    pages = make_pages(("league", "l1", league_page(count("four"))), ("vault", "v1", vault_page("4")), ("store", "s/decks/7", store_page("x <a>C</a>")))
+    for name, table in (("fetched_pages", pages), ("recovered_pages", pages.where("page_id = 1")), ("crawl_runs", crawls)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    parsed, page_trees = [], tree.page_trees
+    monkeypatch.setattr(tree, "page_trees", lambda *args: parsed.append(args) or page_trees(*args))
+    got = {(r.source, r.reason, r.n_rejected, r.n_candidates) for r in quarantine.rejects_by_reason_trend(spark, str(tmp_path)).collect()}
+    assert got == {("league", "bad_count", 1, 1), ("store", "short_format", 1, 1), ("vault", "no_tournament", 1, 1)}
+    assert len(parsed) == 3  # league, deck-group and store pages
+
+
 def test_rejected_tournaments(spark, make_pages, crawls):
     group = '<div class="deck-group"><h4>Ann</h4></div>'
     crumb = '<div id="breadcrumb"><span><a href="/e">Event</a></span></div>'

@@ -123,6 +123,22 @@ def test_a_changed_page_table_gives_a_new_store(spark, data_dir, tmp_path):
     assert T.table_version(spark, str(tmp_path), "fetched_pages") != first
 
 
+def test_tournaments_leave_the_cards_of_decks_behind(spark, make_pages, tmp_path):
+    """The decks' log is read for the ids of store pages, not for whole decks."""
+    page = '<header class="deck_title"><a>%s</a></header><header class="deck_played_place"><a href="/cup">Cup</a> on 1/2/24</header><div class="deck_format">Modern</div>'
+    pages = make_pages(("store", "https://decks.store.example/decks/6", page % "A"), ("store", "https://decks.store.example/decks/7", page % "B"))
+    crawls = spark.createDataFrame([], "crawl_id string, source string, as_of date, args string")
+    progress = spark.createDataFrame([("store", 5)], "source string, last_id long")
+    redirects = spark.createDataFrame([], "url string, location string, checked_at timestamp")
+    upsert.write_batch(str(tmp_path), 0, pages.where("page_id = 1"), crawls)
+    upsert.write_batch(str(tmp_path), 1, pages, crawls)
+    for batch in (None, 1):
+        view = upsert.read_view(spark, str(tmp_path), progress, redirects, batch_id=batch)
+        assert "mainboard" not in view.tournament_candidates._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.page_id, r.batch_id) for r in view.tournament_candidates.collect()) == [(1, 0), (2, 1)]
+        assert sorted((r.name, r.batch_id, r.mainboard) for r in view.decks.collect()) == [("A", 0, []), ("B", 1, [])]
+
+
 def test_gate_report_reads_the_published_candidates(spark, tmp_path, monkeypatch):
     """The candidates are written once by the store's run; no log is read again."""
     rows = [("league", 1, 0, "u1", "stored", None), ("vault", 2, 0, "u2", "rejected", "bad_json"), ("store", 3, None, "u3", "stored", None)]

@@ -156,6 +156,11 @@ def test_plain_tags_are_read_without_the_tokenizer(monkeypatch):
     ]
 
 
+def test_plain_texts_are_taken_as_they_stand(monkeypatch):
+    monkeypatch.setattr(_TreeBuilder, "handle_data", None)
+    assert [(r[3], r[7]) for r in shred_html('<p class="a">x &amp; y<b>z</b></p>')] == [("p", None), ("#text", "x & y"), ("b", None), ("#text", "z")]
+
+
 def test_other_markup_is_read_as_the_tokenizer_reads_it():
     # Markup broken on purpose for this test.
     odd = ["<!doctype html>", "<!-- a > b -->", "<SCRIPT>if (a<b) '</p>'</SCRIPT>", '<a href="?a=1&amp;b">', "<br/>", "1 < 2", "<p", "</ b>", '<i title="<b>">', "<![CDATA[x]]>", "&lt", "<style>p > a</style>", "<title>a<b</title>", "<li class=x>"]
